@@ -104,8 +104,11 @@ def classify_opening(
 def _classify_broadcast(games: DataFrame, lk: DataFrame, moves: str, max_ply: int) -> DataFrame:
     base_cols = [c for c in games.columns if c != moves]
     out = games.withColumn("_m", F.slice(F.col(moves), 1, max_ply))
+    # Every probe uses the same broadcast table, so Spark builds it once and reuses it.
+    # A prefix of p tokens can only equal a line of p tokens, so no ply filter is needed.
+    table = F.broadcast(lk.select("line", "lab"))
     for p in range(1, max_ply + 1):
-        right = F.broadcast(lk.where(F.col("ply") == p).select(F.col("line").alias(f"_k{p}"), F.col("lab").alias(f"_l{p}")))
+        right = table.select(F.col("line").alias(f"_k{p}"), F.col("lab").alias(f"_l{p}"))
         out = out.withColumn(f"_p{p}", _prefix("_m", p)).join(right, F.col(f"_p{p}") == F.col(f"_k{p}"), "left")
     best = F.coalesce(*[F.col(f"_l{p}") for p in range(max_ply, 0, -1)])
     out = out.withColumn("_best", best)

@@ -38,11 +38,18 @@ def write_per_player(
     order: list[Column] | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    keep_player_column: bool = False,
 ) -> None:
-    """One file per player: rows of a player go to one task and one folder ``owner=<player>``."""
-    out = df.withColumn("owner", df[player]).repartition("owner")
-    out = out.sortWithinPartitions("owner", *(order or []))
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("owner")
+    """One file per player: a player's rows go to one task and one folder.
+
+    The folder is ``<player>=<name>``, or ``owner=<name>`` when the files must
+    keep the player column too (CSV exports). Rows are sorted by ``order``
+    inside the file. Meant for per-player report tables, which are small.
+    """
+    part = "owner" if keep_player_column else player
+    out = df.withColumn("owner", df[player]) if keep_player_column else df
+    out = out.repartition(part).sortWithinPartitions(part, *(order or []))
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(part)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.format(fmt).save(path)
