@@ -252,3 +252,20 @@ REPEATED_GAMES_SQL = f"""
 SELECT uuid, count(*) AS rows, count(DISTINCT player) AS players FROM ({CURRENT_BRONZE_SQL})
 WHERE uuid IS NOT NULL GROUP BY uuid HAVING count(*) >= 2
 """
+
+
+def approx_distinct_opponents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gambit.operators.sketches import approx_distinct_opponents as estimate
+
+    return estimate(current_bronze_from_tables(spark, tables_dir))
+
+
+def opponent_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gambit.operators.graph import opponent_components as components
+
+    return components(current_bronze_from_tables(spark, tables_dir))
+
+
+def silver_sql_over(bronze_sql: str) -> str:
+    """Reference Silver over another Bronze-shaped source (player, archive_year, archive_month, file_pos, game fields)."""
+    return SILVER_GAMES_SQL.replace(CURRENT_BRONZE_SQL, bronze_sql)

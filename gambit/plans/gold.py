@@ -246,3 +246,21 @@ SELECT username, session_start, max(e) AS session_end, count(*)::BIGINT AS games
   count_if(win_loss = 'draw')::BIGINT AS draws
 FROM k GROUP BY ALL
 """
+
+
+def rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gambit.operators.sketches import rating_quantiles as quantiles
+
+    return quantiles(silver_from_tables(spark, tables_dir))
+
+
+def duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gambit.operators.sketches import duration_quantiles as quantiles
+
+    return quantiles(silver_from_tables(spark, tables_dir))
+
+
+def outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gambit.operators.model import fit_and_score
+
+    return fit_and_score(silver_from_tables(spark, tables_dir))

@@ -30,14 +30,31 @@ def silver_rows(silver_keyed: DataFrame) -> DataFrame:
     return silver_keyed.select(*SILVER_COLUMNS)
 
 
-def write_silver(silver: DataFrame, path: str, dynamic: bool = False) -> None:
+# Stored Silver keeps each row's Bronze month and position, so that a month can
+# be replaced later without a rebuild. Readers see the Silver columns only.
+MONTH_COLUMNS = ["archive_year", "archive_month", "file_pos"]
+SILVER_STORED = schemas._fields(
+    *[(f.name, f.dataType) for f in schemas.SILVER.fields],
+    ("archive_year", schemas.IntegerType()),
+    ("archive_month", schemas.IntegerType()),
+    ("file_pos", schemas.IntegerType()),
+)
+MERGE_KEY = ["username", "archive_year", "archive_month"]
+
+
+def write_silver(silver_keyed: DataFrame, path: str, dynamic: bool = False) -> None:
     """Snappy Parquet partitioned by time_class. A full rebuild (the default) replaces the
-    whole table, so a time class that vanished from the input leaves no stale partition."""
-    write_parquet(silver.select(*SILVER_COLUMNS), path, partition_by=["time_class"], dynamic=dynamic)
+    whole table, so a time class that vanished from the input leaves no stale partition;
+    ``dynamic`` replaces only the time classes present in ``silver_keyed``."""
+    write_parquet(silver_keyed.select(*SILVER_STORED.fieldNames()), path, partition_by=["time_class"], dynamic=dynamic)
+
+
+def read_silver_keyed(spark: SparkSession, path: str) -> DataFrame:
+    return read_parquet(spark, path, SILVER_STORED).select(*SILVER_STORED.fieldNames())
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, schemas.SILVER).select(*SILVER_COLUMNS)
+    return read_silver_keyed(spark, path).select(*SILVER_COLUMNS)
 
 
 def current_bronze_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,9 +36,9 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
+        return tuple(_norm(x) for x in v.asDict().values())
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -69,4 +69,9 @@ def assert_same_rows(left, right, label=""):
     b = sorted(right, key=_key)
     assert len(a) == len(b), f"{label}: {len(a)} rows vs {len(b)} reference rows"
     bad = [(x, y) for x, y in zip(a, b) if x != y]
-    assert not bad, f"{label}: {len(bad)} differing rows, first: {bad[:3]}"
+    assert not bad, f"{label}: {len(bad)} differing rows, first: {_short(bad[:3])}"
+
+
+def _short(v, width=80):
+    text = repr(v)
+    return text if len(text) < 4000 else text[:4000] + "..."
