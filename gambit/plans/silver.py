@@ -50,7 +50,8 @@ def write_silver(silver_keyed: DataFrame, path: str, dynamic: bool = False) -> N
 
 
 def read_silver_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, SILVER_STORED).select(*SILVER_STORED.fieldNames())
+    """Stored Silver with each row's Bronze month; an absent table reads as empty."""
+    return read_parquet(spark, path, SILVER_STORED, missing_ok=True).select(*SILVER_STORED.fieldNames())
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
