@@ -269,3 +269,56 @@ def opponent_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_sql_over(bronze_sql: str) -> str:
     """Reference Silver over another Bronze-shaped source (player, archive_year, archive_month, file_pos, game fields)."""
     return SILVER_GAMES_SQL.replace(CURRENT_BRONZE_SQL, bronze_sql)
+
+
+def strength_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gambit.operators.strength import fit_strengths, scored_games
+
+    return fit_strengths(scored_games(current_bronze_from_tables(spark, tables_dir), ROW_KEY))
+
+
+NORMALIZE_GAMES_SQL = f"""
+SELECT player, archive_year, archive_month, file_pos, game_id, color_played, user_rating, opponent_rating, win_loss,
+  victory_method, date, year, duration, time_class, rules, m.moves
+FROM ({SILVER_KEYED_SQL}) s JOIN ({PGN_MOVES_SQL}) m USING (player, archive_year, archive_month, file_pos)
+"""
+
+TRUNCATED_MOVES_SQL = f"""
+SELECT player, archive_year, archive_month, file_pos, moves[1:(SELECT depth FROM ({OPENING_BOOK_DEPTH_SQL}))] AS moves
+FROM ({PGN_MOVES_SQL})
+"""
+
+GAME_QUALITY_FLAGS_SQL = f"""
+SELECT player, archive_year, archive_month, file_pos, uuid,
+  coalesce(pgn IS NULL OR pgn = '', false) AS pgn_missing,
+  coalesce(len({GAME_MOVES_SQL}) = 0, false) AS no_moves,
+  {START_SQL} IS NULL AS start_missing,
+  coalesce(date_diff('second', {START_SQL}, {END_SQL}) < 0, false) AS negative_duration,
+  NOT coalesce(white.username = player OR black.username = player, false) AS player_absent,
+  NOT coalesce(({OWN_SIDE_SQL}).result IN ('win', 'checkmated', 'timeout', 'resigned', 'agreed', 'repetition',
+    'stalemate', 'insufficient', '50move'), false) AS unknown_result,
+  NOT coalesce(rules = 'chess', false) AS variant,
+  NOT coalesce(end_time BETWEEN -62135596800 AND 253402300799, false) AS bad_end_time
+FROM ({CURRENT_BRONZE_SQL})
+"""
+
+OPENING_TREE_COUNTS_SQL = f"""
+WITH g AS ({PGN_MOVES_SQL}), lk AS ({OPENING_LOOKUP_SQL}),
+hits AS (
+  SELECT lk.line, count(*) AS games, count(DISTINCT g.player) AS players
+  FROM g JOIN lk ON len(g.moves) >= lk.ply AND g.moves[1:lk.ply] = lk.moves GROUP BY lk.line)
+SELECT lk.line, lk.ply, lk.eco, lk.name, coalesce(hits.games, 0)::BIGINT AS games, coalesce(hits.players, 0)::BIGINT AS players
+FROM lk LEFT JOIN hits USING (line)
+"""
+
+UNMATCHED_MOVE_PREFIXES_SQL = f"""
+SELECT array_to_string(g.moves[1:4], ' ') AS prefix, count(*)::BIGINT AS games, count(DISTINCT g.player)::BIGINT AS players
+FROM ({PGN_MOVES_SQL}) g JOIN ({CLASSIFY_OPENING_SQL}) c USING (player, archive_year, archive_month, file_pos)
+WHERE c.ply IS NULL AND len(g.moves) > 0 GROUP BY ALL
+"""
+
+ECO_TAG_VS_BOOK_SQL = f"""
+SELECT c.eco AS book_eco, t.eco_tag AS tag_eco, count(*)::BIGINT AS games, coalesce(c.eco = t.eco_tag, false) AS agree
+FROM ({CLASSIFY_OPENING_SQL}) c JOIN ({PGN_ECO_TAG_SQL}) t USING (player, archive_year, archive_month, file_pos)
+GROUP BY ALL
+"""

@@ -264,3 +264,13 @@ def outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gambit.operators.model import fit_and_score
 
     return fit_and_score(silver_from_tables(spark, tables_dir))
+
+
+RECENCY_RANKS_SQL = f"""
+SELECT username, time_class,
+  row_number() OVER (PARTITION BY username, time_class ORDER BY date DESC NULLS LAST, game_id DESC NULLS LAST)::INT AS rn_desc,
+  game_id, date,
+  row_number() OVER (PARTITION BY username, time_class ORDER BY date ASC NULLS FIRST, game_id ASC NULLS FIRST)::INT AS rn_asc,
+  count(*) OVER (PARTITION BY username, time_class)::BIGINT AS n_rows
+FROM ({SILVER_GAMES_SQL})
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from gambit import schemas
 from gambit.operators import reports as R
 from gambit.operators.sequences import load_order_rank
+from gambit.plans.curation import SILVER_KEYED_SQL
+from gambit.plans.gold import GAMES_SUMMARY_SQL, PLAYER_KPIS_SQL, TOP_OPENINGS_SQL
 from gambit.plans.silver import (
     book_from_tables,
     build_silver,
@@ -149,3 +151,25 @@ def run_medallion(
 def medallion_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or scratch_dir(spark, "medallion")
     return run_medallion(spark, current_bronze_from_tables(spark, tables_dir), book_from_tables(spark, tables_dir), out_dir)
+
+
+# Reference SQL (DuckDB dialect) over the input tables; tests compare the jobs above with it.
+
+GAMES_CSV_EXPORT_SQL = f"""
+SELECT (row_number() OVER (PARTITION BY username ORDER BY archive_year, archive_month, file_pos) - 1)::INT AS game_rank,
+  username, game_id, color_played, user_rating, opponent_rating, win_loss, victory_method, date, year, duration,
+  time_class, rules, eco, family, opening
+FROM ({SILVER_KEYED_SQL})
+"""
+
+EXPORT_GOLD_CSV_SQL = f"""
+SELECT username, dataset, username || '_' || dataset || '.csv' AS file_name, rows FROM (
+  SELECT username, 'summary' AS dataset, count(*)::BIGINT AS rows FROM ({GAMES_SUMMARY_SQL}) GROUP BY username
+  UNION ALL SELECT username, 'kpis', count(*)::BIGINT FROM ({PLAYER_KPIS_SQL}) GROUP BY username
+  UNION ALL SELECT username, 'top_openings', count(*)::BIGINT FROM ({TOP_OPENINGS_SQL}) GROUP BY username)
+"""
+
+MEDALLION_RUN_SQL = f"""
+SELECT username, 'games' AS dataset, count(*)::BIGINT AS rows FROM ({SILVER_KEYED_SQL}) GROUP BY username
+UNION ALL SELECT username, dataset, rows FROM ({EXPORT_GOLD_CSV_SQL})
+"""

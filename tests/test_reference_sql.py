@@ -12,6 +12,7 @@ import pytest
 
 from gambit.plans import curation as C
 from gambit.plans import gold as G
+from gambit.plans import medallion as M
 from tests.compare import assert_same_rows, duck_rows, duckdb_for, spark_rows
 
 CASES = {
@@ -44,6 +45,16 @@ CASES = {
     "win_streaks": (G.win_streaks, G.WIN_STREAKS_SQL),
     "result_after_result": (G.result_after_result, G.RESULT_AFTER_RESULT_SQL),
     "play_sessions": (G.play_sessions, G.PLAY_SESSIONS_SQL),
+    "normalize_games": (C.normalize_games, C.NORMALIZE_GAMES_SQL),
+    "truncated_moves": (C.truncated_moves, C.TRUNCATED_MOVES_SQL),
+    "game_quality_flags": (C.game_quality_flags, C.GAME_QUALITY_FLAGS_SQL),
+    "opening_tree_counts": (C.opening_tree_counts, C.OPENING_TREE_COUNTS_SQL),
+    "unmatched_move_prefixes": (C.unmatched_move_prefixes, C.UNMATCHED_MOVE_PREFIXES_SQL),
+    "eco_tag_vs_book": (C.eco_tag_vs_book, C.ECO_TAG_VS_BOOK_SQL),
+    "recency_ranks": (G.recency_ranks, G.RECENCY_RANKS_SQL),
+    "games_csv_export": (M.games_csv_export, M.GAMES_CSV_EXPORT_SQL),
+    "export_gold_csv": (M.export_gold_csv, M.EXPORT_GOLD_CSV_SQL),
+    "medallion_run": (M.medallion_run, M.MEDALLION_RUN_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
