@@ -93,3 +93,15 @@ def publish_player_csvs(spark: SparkSession, staging: str, export_dir: str, data
         names.append(target_name)
     fs.delete(staging_path, True)
     return names
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = True) -> None:
+    """CSV folder, always replaced. ``single_file`` funnels the rows through one task; use it
+    only for small outputs. Quotes inside values are doubled; timestamps are written as
+    ``yyyy-MM-dd HH:mm:ss``."""
+    out = df.repartition(1) if single_file else df
+    writer = out.write.mode("overwrite")
+    for k, v in CSV_OPTIONS.items():
+        if k != "header":
+            writer = writer.option(k, v)
+    writer.option("header", str(header).lower()).csv(path)
