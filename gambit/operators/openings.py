@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gambit.functions import book_line_moves
+from gambit.session import cut_lineage
 from gambit.schemas import IntegerType
 
 # Books up to this many distinct lines are broadcast; beyond it the shuffle path runs.
@@ -90,15 +91,16 @@ def classify_opening(
     ``moves`` is dropped. No match, NULL or [] moves give four NULLs. Row count
     is preserved.
     """
-    n_lines, max_ply = book_stats(lookup)
+    labels = F.struct(F.col("eco"), F.col("family"), F.col("name").alias("opening"), F.col("ply"))
+    # The lookup is derived once and written to the checkpoint folder; the size
+    # check and every probe then read that small table.
+    lk = cut_lineage(lookup.select("line", "ply", labels.alias("lab")), "opening-lookup")
+    n_lines, max_ply = book_stats(lk)
     if n_lines == 0:
         return _no_labels(games, moves)
-    labels = F.struct(
-        F.col("eco"), F.col("family"), F.col("name").alias("opening"), F.col("ply")
-    )
     if n_lines <= max_broadcast_lines:
-        return _classify_broadcast(games, lookup.select("line", "ply", labels.alias("lab")), moves, max_ply)
-    return _classify_shuffle(games, lookup.select("line", "ply", labels.alias("lab")), row_key, moves, max_ply)
+        return _classify_broadcast(games, lk, moves, max_ply)
+    return _classify_shuffle(games, lk, row_key, moves, max_ply)
 
 
 def _classify_broadcast(games: DataFrame, lk: DataFrame, moves: str, max_ply: int) -> DataFrame:

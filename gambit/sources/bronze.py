@@ -42,16 +42,15 @@ BRONZE_READ = schemas._fields(
 def current_bronze(raw: DataFrame) -> DataFrame:
     """Rows of the latest landing of each (player, year, month); exact repeats once.
 
-    One shuffle on the month key: the window and the de-duplication share it,
-    because rows of one month land in one partition.
+    One shuffle and one sort on the month key, ordered by position: a window
+    finds the month's latest landing, and after the filter a repeated position
+    (an exact copy) is recognised by ``lag`` over the same ordering.
     """
-    latest = F.max("landed_at").over(Window.partitionBy(*MONTH_KEY))
-    return (
-        raw.withColumn("_latest", latest)
-        .where(F.col("landed_at") == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates(ROW_KEY)
-    )
+    w = Window.partitionBy(*MONTH_KEY).orderBy("file_pos")
+    latest = F.max("landed_at").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    kept = raw.withColumn("_latest", latest).where(F.col("landed_at") == F.col("_latest"))
+    repeat = F.coalesce(F.lag("file_pos").over(w) == F.col("file_pos"), F.lit(False))
+    return kept.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_latest", "_repeat")
 
 
 def write_bronze(games: DataFrame, bronze_dir: str) -> None:
