@@ -9,6 +9,8 @@ from gambit.operators import reports as R
 from gambit.operators import sequences as S
 from gambit.plans.curation import CURRENT_BRONZE_SQL, SILVER_GAMES_SQL
 from gambit.plans.silver import silver_from_tables, silver_keyed_from_tables
+from gambit.session import scratch_dir
+from gambit.sources.sinks import write_per_player
 from gambit.schemas import SILVER_COLUMNS
 
 LAST_N = 20
@@ -16,12 +18,22 @@ TOP_K = 5
 REPORT_TIME_CLASSES = ["blitz", "rapid"]
 
 
-def games_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.games_summary(silver_from_tables(spark, tables_dir))
+def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, order=None) -> DataFrame:
+    """Write a Gold table as Parquet, one file per player, and return the table as written."""
+    path = out_dir or scratch_dir(spark, f"gold-{name}")
+    write_per_player(df, path, order=order)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def player_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.player_kpis(silver_from_tables(spark, tables_dir), LAST_N)
+def games_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gold summary, written per player in report order."""
+    summary = R.games_summary(silver_from_tables(spark, tables_dir))
+    return _written(spark, summary, "summary", out_dir, R.summary_order())
+
+
+def player_kpis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gold KPIs (last 20 games), written per player."""
+    return _written(spark, R.player_kpis(silver_from_tables(spark, tables_dir), LAST_N), "kpis", out_dir)
 
 
 def filtered_kpis(spark: SparkSession, tables_dir: str, time_classes=tuple(REPORT_TIME_CLASSES)) -> DataFrame:
@@ -33,8 +45,10 @@ def opening_win_loss_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.opening_win_loss_pivot(silver_from_tables(spark, tables_dir))
 
 
-def top_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_openings(R.opening_win_loss_pivot(silver_from_tables(spark, tables_dir)), TOP_K)
+def top_openings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gold top openings (five per player, time class and colour), written per player."""
+    top = R.top_openings(R.opening_win_loss_pivot(silver_from_tables(spark, tables_dir)), TOP_K)
+    return _written(spark, top, "top_openings", out_dir)
 
 
 def recency_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
