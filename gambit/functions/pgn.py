@@ -19,8 +19,8 @@ TOKEN = r"(\S+)"
 
 # Tags. The leading '[' keeps 'Date' from matching 'EndDate'.
 ECO_TAG = r'\[ECO\s+"([A-E]\d{2})"\]'
-DATE_TAG = r'\[{name} "(\d{{4}})\.(\d{{2}})\.(\d{{2}})"\]'
-TIME_TAG = r'\[{name} "(\d{{2}}):(\d{{2}}):(\d{{2}})"\]'
+DATE_TAG = r'\[{name} "(\d{{4}}\.\d{{2}}\.\d{{2}})"\]'
+TIME_TAG = r'\[{name} "(\d{{2}}:\d{{2}}:\d{{2}})"\]'
 
 
 def _col(c) -> Column:
@@ -48,36 +48,23 @@ def eco_tag(pgn) -> Column:
     return F.nullif(F.regexp_extract(_col(pgn), ECO_TAG, 1), F.lit(""))
 
 
-def _tag_number(pgn: Column, pattern: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract(pgn, pattern, group), F.lit("")).cast("int")
-
-
 def pgn_datetime(pgn, date_tag: str = "Date", time_tag: str = "StartTime") -> Column:
     """Wall-clock date-time from a date tag and a time tag; NULL unless both form a real instant.
 
-    Each field is validated before the value is built, so no session time zone,
-    parser leniency or ANSI error is involved.
+    Each tag is found once; the calendar (month length, leap years, hour range)
+    is checked by ``try_make_timestamp_ntz``, and the year and second ranges by
+    the digits themselves, so no session time zone or parser leniency applies.
     """
     text = _col(pgn)
-    dpat = DATE_TAG.format(name=date_tag)
-    tpat = TIME_TAG.format(name=time_tag)
-    y = _tag_number(text, dpat, 1)
-    mo = _tag_number(text, dpat, 2)
-    d = _tag_number(text, dpat, 3)
-    h = _tag_number(text, tpat, 1)
-    mi = _tag_number(text, tpat, 2)
-    s = _tag_number(text, tpat, 3)
-    month_ok = (y >= 1) & mo.between(1, 12)
-    days_in_month = F.dayofmonth(F.last_day(F.make_date(y, mo, F.lit(1))))
-    valid = (
-        month_ok
-        & (d >= 1)
-        & (d <= F.when(month_ok, days_in_month))
-        & h.between(0, 23)
-        & mi.between(0, 59)
-        & s.between(0, 59)
+    d = F.regexp_extract(text, DATE_TAG.format(name=date_tag), 1)
+    t = F.regexp_extract(text, TIME_TAG.format(name=time_tag), 1)
+    y, mo, day = F.substring(d, 1, 4), F.substring(d, 6, 2), F.substring(d, 9, 2)
+    h, mi, sec = F.substring(t, 1, 2), F.substring(t, 4, 2), F.substring(t, 7, 2)
+    ok = (d != "") & (t != "") & (y != "0000") & (sec <= F.lit("59")) & (mi <= F.lit("59"))
+    value = F.try_make_timestamp_ntz(
+        y.cast("int"), mo.cast("int"), day.cast("int"), h.cast("int"), mi.cast("int"), sec.cast("int")
     )
-    return F.when(valid, F.make_timestamp_ntz(y, mo, d, h, mi, s))
+    return F.when(ok, value)
 
 
 def pgn_start(pgn) -> Column:

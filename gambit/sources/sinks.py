@@ -64,31 +64,91 @@ CSV_OPTIONS = {
 }
 
 
+def _arrow_fs(path: str):
+    """(pyarrow file system, path inside it) for local, HDFS or object-store paths; None if unsupported."""
+    try:
+        import pyarrow.fs as pafs
+
+        if path.startswith("file:") or "://" not in path:
+            local = path[5:] if path.startswith("file:") else path
+            while local.startswith("//"):
+                local = local[1:]
+            return pafs.LocalFileSystem(), local
+        return pafs.FileSystem.from_uri(path)
+    except Exception:
+        return None, None
+
+
+def _move_batches(target_uri: str):
+    """Task function moving (src, dst) pairs. Self-contained: executors need only pyarrow."""
+
+    def move(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        if target_uri.startswith("file:") or "://" not in target_uri:
+            fs = pafs.LocalFileSystem()
+        else:
+            fs = pafs.FileSystem.from_uri(target_uri)[0]
+        for batch in batches:
+            for src, dst in zip(batch["src"], batch["dst"]):
+                if fs.get_file_info(dst).type != pafs.FileType.NotFound:
+                    fs.delete_file(dst)
+                fs.move(src, dst)
+            yield pd.DataFrame({"dst": batch["dst"]})
+
+    return move
+
+
 def publish_player_csvs(spark: SparkSession, staging: str, export_dir: str, dataset: str) -> list[str]:
     """Move each ``owner=<player>/part-*.csv`` of a staging folder to ``<export_dir>/<player>_<dataset>.csv``.
 
-    An existing file of that name is replaced. The staging folder, made by this
-    run, is removed afterwards. Returns the published file names.
+    An existing file of that name is replaced. The folder is listed once and
+    the moves run as Spark tasks, so a million players do not mean a million
+    sequential calls on the driver. The staging folder, made by this run, is
+    removed afterwards. Returns the published file names.
     """
+    fs, root = _arrow_fs(staging)
+    efs, export_root = _arrow_fs(export_dir)
+    if fs is None or efs is None or type(fs) is not type(efs):
+        return _publish_with_hadoop(spark, staging, export_dir, dataset)
+    import pyarrow.fs as pafs
+
+    efs.create_dir(export_root, recursive=True)
+    pairs, names = [], []
+    for info in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
+        parts = info.path.rsplit("/", 2)
+        if info.type != pafs.FileType.File or len(parts) < 3:
+            continue
+        folder, fname = parts[-2], parts[-1]
+        if not folder.startswith("owner=") or not fname.startswith("part-"):
+            continue
+        name = f"{unquote(folder[len('owner='):])}_{dataset}.csv"
+        pairs.append((info.path, f"{export_root.rstrip('/')}/{name}"))
+        names.append(name)
+    if pairs:
+        n = max(1, min(len(pairs) // 1000 + 1, spark.sparkContext.defaultParallelism))
+        moves = spark.createDataFrame(pairs, "src string, dst string").repartition(n)
+        moves.mapInPandas(_move_batches(export_dir), "dst string").write.format("noop").mode("overwrite").save()
+    fs.delete_dir(root)
+    return names
+
+
+def _publish_with_hadoop(spark: SparkSession, staging: str, export_dir: str, dataset: str) -> list[str]:
+    """The same publication through the Hadoop FileSystem API, for schemes pyarrow cannot open."""
     jvm = spark.sparkContext._jvm
     staging_path, fs = _fs(spark, staging)
     export_path, efs = _fs(spark, export_dir)
     efs.mkdirs(export_path)
     names = []
-    for status in fs.listStatus(staging_path):
-        folder = status.getPath()
-        fname = folder.getName()
-        if not status.isDirectory() or not fname.startswith("owner="):
-            continue
-        player = unquote(fname[len("owner="):])
-        parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
-        if not parts:
-            continue
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(staging_path, "owner=*/part-*")):
+        part = status.getPath()
+        player = unquote(part.getParent().getName()[len("owner="):])
         target_name = f"{player}_{dataset}.csv"
         target = jvm.org.apache.hadoop.fs.Path(export_path, target_name)
         if efs.exists(target):
             efs.delete(target, False)
-        if not fs.rename(parts[0], target):
+        if not fs.rename(part, target):
             raise IOError(f"could not publish {target_name}")
         names.append(target_name)
     fs.delete(staging_path, True)
