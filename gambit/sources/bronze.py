@@ -61,8 +61,9 @@ def write_bronze(games: DataFrame, bronze_dir: str) -> None:
         "archive_year",
         "archive_month",
     )
+    n = int(games.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        out.repartition(*BRONZE_PARTITIONS)
+        out.repartition(n, *BRONZE_PARTITIONS)
         .sortWithinPartitions(*BRONZE_PARTITIONS, "file_pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -48,7 +48,10 @@ def write_per_player(
     """
     part = "owner" if keep_player_column else player
     out = df.withColumn("owner", df[player]) if keep_player_column else df
-    out = out.repartition(part).sortWithinPartitions(part, *(order or []))
+    # An explicit partition count: adaptive execution would merge a small shuffle
+    # into one task, which would then write every player's file in turn.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = out.repartition(n, part).sortWithinPartitions(part, *(order or []))
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(part)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
