@@ -53,7 +53,9 @@ def fetched_raw_rows(pages: DataFrame, landed_at: dt.datetime) -> DataFrame:
 def merge_into_silver(spark: SparkSession, silver_dir: str, new_keyed: DataFrame) -> DataFrame:
     """Replace the Silver rows of every month present in ``new_keyed``; return the merged months.
 
-    Rewrites only the time classes that hold a merged month, old or new.
+    Rewrites only the time classes that hold a merged month, old or new. A time
+    class left without rows would not be rewritten by a dynamic overwrite, so
+    in that (rare) case the whole table is rewritten from a materialised copy.
     """
     new_rows = cut_lineage(new_keyed.select(*SILVER_STORED.fieldNames()), "merge-new")
     months = new_rows.select(*MERGE_KEY).distinct()
@@ -68,7 +70,12 @@ def merge_into_silver(spark: SparkSession, silver_dir: str, new_keyed: DataFrame
         in_affected = in_affected | F.col("time_class").isNull()
     kept = existing.where(in_affected).join(months, MERGE_KEY, "left_anti")
     rewritten = cut_lineage(kept.unionByName(new_rows), "merge-partitions")
-    write_silver(rewritten, silver_dir, dynamic=True)
+    still_there = {r["time_class"] for r in rewritten.select("time_class").distinct().collect()}
+    if set(affected) - still_there:
+        whole = cut_lineage(existing.where(~in_affected).unionByName(rewritten), "merge-table")
+        write_silver(whole, silver_dir)
+    else:
+        write_silver(rewritten, silver_dir, dynamic=True)
     return months
 
 

@@ -176,3 +176,24 @@ def test_current_bronze_keeps_latest_landing_and_one_copy(spark):
     raw = spark.createDataFrame(rows, "player string, archive_year int, archive_month int, landed_at timestamp, file_pos int, uuid string")
     got = sorted((r["file_pos"], r["uuid"]) for r in current_bronze(raw).collect())
     assert got == [(0, "a2"), (1, "b")]
+
+
+def test_merge_replaces_months_and_empties_vanished_time_classes(spark):
+    from gambit.plans.silver import SILVER_STORED, read_silver_keyed, write_silver
+    from gambit.plans.upsert import merge_into_silver
+    from gambit.session import scratch_dir
+
+    def rows(spec):
+        out = []
+        for user, month, pos, tc in spec:
+            out.append((user, f"g{month}{pos}", "white", 1500, 1400, "win", "win", None, None, None, tc, "chess", None, None, None, 2024, month, pos))
+        return spark.createDataFrame(out, SILVER_STORED)
+
+    path = scratch_dir(spark, "merge-test")
+    write_silver(rows([("ann", 1, 0, "blitz"), ("ann", 1, 1, "Blitz"), ("ann", 2, 0, "blitz"), ("bo", 1, 0, "rapid")]), path)
+    merge_into_silver(spark, path, rows([("ann", 1, 0, "rapid"), ("ann", 1, 1, "rapid")]))
+    got = sorted((r["username"], r["archive_month"], r["file_pos"], r["time_class"]) for r in read_silver_keyed(spark, path).collect())
+    assert got == [("ann", 1, 0, "rapid"), ("ann", 1, 1, "rapid"), ("ann", 2, 0, "blitz"), ("bo", 1, 0, "rapid")]
+    merge_into_silver(spark, path, rows([("ann", 1, 0, "rapid"), ("ann", 1, 1, "rapid")]))
+    again = sorted((r["username"], r["archive_month"], r["file_pos"], r["time_class"]) for r in read_silver_keyed(spark, path).collect())
+    assert again == got
