@@ -197,3 +197,38 @@ def test_merge_replaces_months_and_empties_vanished_time_classes(spark):
     merge_into_silver(spark, path, rows([("ann", 1, 0, "rapid"), ("ann", 1, 1, "rapid")]))
     again = sorted((r["username"], r["archive_month"], r["file_pos"], r["time_class"]) for r in read_silver_keyed(spark, path).collect())
     assert again == got
+
+
+def test_chunked_ranks_and_streaks_equal_brute_force_across_undated_chunks(spark):
+    from gambit.operators import sequences as S
+
+    base = dt.datetime(2024, 1, 30, 23, 0)
+    results = ["win", "win", "loss", "win", "draw", "loss", "loss", "win", "win", "win", "other", "win"]
+    rows = []
+    for i, res in enumerate(results * 3):
+        date = None if i % 4 == 0 else base + dt.timedelta(hours=7 * i)
+        gid = None if i % 9 == 0 else f"{'abcdef'[i % 6]}{i:03d}"
+        rows.append(("ann", "blitz", gid, date, 1500 + i, res))
+    silver = _silver(spark, rows)
+    ranked = {(r["game_id"], r["date"]): (r["rn_desc"], r["rn_asc"], r["n_rows"]) for r in S.recency_ranks(silver).collect()}
+
+    def newest_key(r):
+        gid, date = r[2], r[3]
+        return (date is None, -(date.timestamp()) if date else 0, gid is None, tuple(-ord(c) for c in gid) if gid else ())
+
+    ordered = sorted(rows, key=newest_key)
+    assert len(ranked) == len(rows)
+    for k, r in enumerate(ordered, start=1):
+        assert ranked[(r[2], r[3])] == (k, len(rows) - k + 1, len(rows))
+
+    oldest = list(reversed(ordered))
+
+    def longest(target):
+        best = cur = 0
+        for r in oldest:
+            cur = cur + 1 if r[5] == target else 0
+            best = max(best, cur)
+        return best
+
+    streak = S.win_streaks(silver).first()
+    assert (streak["games"], streak["longest_win_streak"], streak["longest_loss_streak"]) == (len(rows), longest("win"), longest("loss"))
