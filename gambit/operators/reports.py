@@ -251,3 +251,14 @@ def unmatched_move_prefixes(labelled: DataFrame, length: int = 4) -> DataFrame:
         .groupBy("prefix")
         .agg(F.count(F.lit(1)).alias("games"), F.countDistinct("player").alias("players"))
     )
+
+
+def time_pressure_losses(silver: DataFrame) -> DataFrame:
+    """Losses on time per player and time class, and their share of all losses."""
+    losses = F.col("win_loss") == "loss"
+    on_time = losses & (F.col("victory_method") == "timeout")
+    return (
+        silver.groupBy("username", "time_class")
+        .agg(F.count(F.lit(1)).alias("games"), count_if(losses).alias("losses"), count_if(on_time).alias("timeout_losses"))
+        .withColumn("timeout_share_pct", win_pct("timeout_losses", "losses"))
+    )

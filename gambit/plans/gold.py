@@ -287,3 +287,18 @@ SELECT username, time_class,
   count(*) OVER (PARTITION BY username, time_class)::BIGINT AS n_rows
 FROM ({SILVER_GAMES_SQL})
 """
+
+
+def time_pressure_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Losses on time per player and time class, and their share of all losses."""
+    return R.time_pressure_losses(silver_from_tables(spark, tables_dir))
+
+
+TIME_PRESSURE_LOSSES_SQL = f"""
+SELECT username, time_class, count(*)::BIGINT AS games, count_if(win_loss = 'loss')::BIGINT AS losses,
+  count_if(win_loss = 'loss' AND victory_method = 'timeout')::BIGINT AS timeout_losses,
+  CASE WHEN count_if(win_loss = 'loss') > 0 THEN
+    {_PCT.format(num="count_if(win_loss = 'loss' AND victory_method = 'timeout')", den="count_if(win_loss = 'loss')")} END
+    AS timeout_share_pct
+FROM ({SILVER_GAMES_SQL}) GROUP BY ALL
+"""

@@ -55,6 +55,7 @@ CASES = {
     "games_csv_export": (M.games_csv_export, M.GAMES_CSV_EXPORT_SQL),
     "export_gold_csv": (M.export_gold_csv, M.EXPORT_GOLD_CSV_SQL),
     "medallion_run": (M.medallion_run, M.MEDALLION_RUN_SQL),
+    "time_pressure_losses": (G.time_pressure_losses, G.TIME_PRESSURE_LOSSES_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
