@@ -140,8 +140,8 @@ def prefix_lines(games: DataFrame, moves: str, max_ply: int, keep: list[str]) ->
 
 def opening_tree_counts(games: DataFrame, lookup: DataFrame, max_broadcast_lines: int = MAX_BROADCAST_LINES) -> DataFrame:
     """Per book line, games whose moves begin with it and the distinct players among them."""
-    n_lines, max_ply = book_stats(lookup)
-    lines = lookup.select("line", "ply", "eco", "name")
+    lines = cut_lineage(lookup.select("line", "ply", "eco", "name"), "opening-lines")
+    n_lines, max_ply = book_stats(lines)
     if n_lines == 0:
         return lines.select("line", "ply", "eco", "name", F.lit(0).cast("long").alias("games"), F.lit(0).cast("long").alias("players"))
     keys = lines.select("line")
