@@ -217,7 +217,10 @@ def head_to_head(games: DataFrame) -> DataFrame:
 
 
 def distinct_games(bronze: DataFrame, row_key: list[str]) -> DataFrame:
-    """One row per distinct uuid (the smallest row id wins); rows without uuid stay as they are."""
+    """One row per distinct uuid (the smallest row id wins); rows without uuid stay as they are.
+
+    Every column travels through the shuffle, so callers select the columns they need first.
+    """
     keyed = bronze.where(F.col("uuid").isNotNull())
     cols = [c for c in bronze.columns]
     first = keyed.groupBy("uuid").agg(F.min(F.struct(*row_key, *[c for c in cols if c not in row_key])).alias("r"))

@@ -105,7 +105,8 @@ def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gambit.plans.silver import current_bronze_from_tables
     from gambit.sources.bronze import ROW_KEY
 
-    return R.head_to_head(R.distinct_games(current_bronze_from_tables(spark, tables_dir), ROW_KEY))
+    bronze = current_bronze_from_tables(spark, tables_dir).select(*ROW_KEY, "uuid", "white", "black")
+    return R.head_to_head(R.distinct_games(bronze, ROW_KEY))
 
 
 # Reference SQL (DuckDB dialect) over the input tables registered as views under
