@@ -66,6 +66,11 @@ def export_csv(spark: SparkSession, tables: dict[str, DataFrame], export_dir: st
         publish_player_csvs(spark, staging, export_dir, name)
 
 
+def _unescape(stem):
+    """Inverse of the file-name escaping of player names ('%2F' to '/', then '%25' to '%')."""
+    return F.replace(F.replace(stem, F.lit("%2F"), F.lit("/")), F.lit("%25"), F.lit("%"))
+
+
 def exported_rows(spark: SparkSession, export_dir: str, datasets: list[str]) -> DataFrame:
     """(username, dataset, file_name, rows) read back from the exported files."""
     frames = []
@@ -78,9 +83,9 @@ def exported_rows(spark: SparkSession, export_dir: str, datasets: list[str]) ->
             files.groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(
-                F.expr(f"url_decode(substring(file_name, 1, length(file_name) - {len(suffix)}))").alias("username"),
+                _unescape(F.expr(f"substring(file_name, 1, length(file_name) - {len(suffix)})")).alias("username"),
                 F.lit(name).alias("dataset"),
-                F.expr("url_decode(file_name)").alias("file_name"),
+                "file_name",
                 "rows",
             )
         )

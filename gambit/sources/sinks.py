@@ -67,6 +67,11 @@ CSV_OPTIONS = {
 }
 
 
+def player_file_stem(player: str) -> str:
+    """A player's name as a file-name stem: '%' and '/' are escaped (reversibly), all else kept."""
+    return player.replace("%", "%25").replace("/", "%2F")
+
+
 def _arrow_fs(path: str):
     """(pyarrow file system, path inside it) for local, HDFS or object-store paths; None if unsupported."""
     try:
@@ -126,7 +131,7 @@ def publish_player_csvs(spark: SparkSession, staging: str, export_dir: str, data
         folder, fname = parts[-2], parts[-1]
         if not folder.startswith("owner=") or not fname.startswith("part-"):
             continue
-        name = f"{unquote(folder[len('owner='):])}_{dataset}.csv"
+        name = f"{player_file_stem(unquote(folder[len('owner='):]))}_{dataset}.csv"
         pairs.append((info.path, f"{export_root.rstrip('/')}/{name}"))
         names.append(name)
     if pairs:
@@ -147,7 +152,7 @@ def _publish_with_hadoop(spark: SparkSession, staging: str, export_dir: str, dat
     for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(staging_path, "owner=*/part-*")):
         part = status.getPath()
         player = unquote(part.getParent().getName()[len("owner="):])
-        target_name = f"{player}_{dataset}.csv"
+        target_name = f"{player_file_stem(player)}_{dataset}.csv"
         target = jvm.org.apache.hadoop.fs.Path(export_path, target_name)
         if efs.exists(target):
             efs.delete(target, False)
