@@ -1,10 +1,10 @@
 """Connected communities of handles linked by games played against each other.
 
-Label propagation with shortcutting: every handle starts with its own name as
-label; each round a handle takes the smallest label among itself and its
-neighbours, then the label of its label. Labels only decrease, and the rounds
-stop when none changes. Each round's labels are written to the checkpoint
-folder so that the lineage stays short and a lost executor costs one round.
+Components are found by alternating two star operations on the edge list.
+Each one moves every edge closer to the smallest member of its component, so
+a chain of n members needs about log(n) rounds, and the rounds end when every
+edge points straight at that member. Each round's edges are written to the
+checkpoint folder: the lineage stays short and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from gambit.session import cut_lineage
 
-MAX_ROUNDS = 100
-
 
 def game_edges(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): every non-NULL handle, and each distinct linked pair with src < dst."""
@@ -25,25 +23,45 @@ def game_edges(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, pairs.distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(handle, component) where component is the smallest handle connected to it."""
-    both = cut_lineage(
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))),
-        "cc-edges",
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a member to the member's smallest neighbour."""
+    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.min("dst").alias("low"))
+    return both.join(low, "src").where(F.col("dst") > F.col("src")).select(F.least("src", "low").alias("src"), "dst")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a member and its smaller neighbours to the smallest of them; edges have src < dst."""
+    low = edges.groupBy("dst").agg(F.min("src").alias("low"))
+    moved = edges.join(low, "dst").where(F.col("src") != F.col("low")).select(F.col("low").alias("src"), F.col("src").alias("dst"))
+    return moved.union(low.select(F.col("low").alias("src"), "dst")).distinct()
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(member, component) for every linked member but the smallest of each component.
+
+    ``edges`` has ``src`` and ``dst`` of one orderable type; direction, repeats
+    and self-links do not matter.
+    """
+    stars = cut_lineage(
+        edges.where(F.col("src") != F.col("dst")).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(),
+        "components",
     )
-    labels = cut_lineage(nodes.select("handle", F.col("handle").alias("label")), "cc-labels")
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("handle", "a"), "a").select(F.col("b").alias("handle"), "label")
-        best = labels.unionByName(offered).groupBy("handle").agg(F.min("label").alias("label"))
-        jumped = best.join(
-            best.select(F.col("handle").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("handle", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        new = cut_lineage(jumped, "cc-labels")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "handle").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    while True:
+        # Settled when every leaf has one centre that is not a leaf itself.
+        roles = stars.select(F.col("dst").alias("member"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).union(
+            stars.select("src", F.lit(0), F.lit(1)).distinct()
+        )
+        counted = roles.groupBy("member").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+        if counted.where(F.col("leaf") + F.col("centre") > 1).isEmpty():
+            return stars.select(F.col("dst").alias("member"), F.col("src").alias("component"))
+        stars = cut_lineage(_small_star(_large_star(stars)), "components")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(handle, component) where component is the smallest handle connected to it."""
+    stars = component_stars(edges).withColumnRenamed("member", "handle")
+    return nodes.select("handle").join(stars, "handle", "left").select("handle", F.coalesce("component", "handle").alias("component"))
 
 
 def opponent_components(bronze: DataFrame) -> DataFrame:

@@ -107,3 +107,12 @@ def test_outcome_model_beats_majority_class(spark, data_root):
         counts[r["win_loss"]] += 1
     majority = max(counts.values()) / len(scored)
     assert accuracy > majority
+
+
+def test_long_chain_of_opponents_is_one_component(spark):
+    from gambit.operators.graph import component_stars
+
+    chain = spark.range(1000).selectExpr("id * 7919 % 1009 as src", "(id + 1) * 7919 % 1009 as dst")
+    members = {x for r in chain.collect() for x in r}
+    got = {r["member"]: r["component"] for r in component_stars(chain).collect()}
+    assert got == {m: min(members) for m in members - {min(members)}}
