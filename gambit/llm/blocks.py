@@ -18,18 +18,24 @@ PAIR_KEYS = ["group", "block_a", "block_b"]
 
 
 def block_pairs(members: DataFrame, size: int) -> DataFrame:
-    """(group, block_a, block_b, block, member) for each pair of blocks that a member takes part in.
+    """One row for each pair of blocks that a member takes part in, with the columns of PAIR_KEYS and ``block``.
 
-    ``members`` has ``group`` and ``member``, each pair of them once. Groups of
-    one member are left out: nothing can be compared in them.
+    ``members`` has ``group`` and ``member``, each pair of them once, and may
+    have more columns. Groups of one member are left out: nothing can be
+    compared in them.
     """
-    counts = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / size)
+    counts = members.groupBy("group").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    return spread(members.join(counts, "group"), size)
+
+
+def spread(members: DataFrame, size: int) -> DataFrame:
+    """As ``block_pairs``, for members that come with the ``group_size`` of their group."""
+    blocks = F.ceil(F.col("group_size") / size)
+    rest = [c for c in members.columns if c not in ("group", "group_size")]
     return (
-        members.join(counts, "group")
-        .select("group", "member", F.pmod(F.xxhash64("member"), blocks).alias("block"), blocks.alias("blocks"))
-        .select("group", "member", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-        .select("group", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "block", "member")
+        members.withColumn("block", F.pmod(F.xxhash64("member"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("group", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "block", *rest)
     )
 
 

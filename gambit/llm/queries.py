@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,29 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gambit.llm.near_dedup import near_duplicates
 
     return near_duplicates(_table(spark, tables_dir, "documents"), words=5, percent=85)
+
+
+def _removed() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 35 words and more that repeat, and report what is left of each document."""
+    from gambit.llm.substring_dedup import remove_repeated_passages
+
+    left = remove_repeated_passages(_table(spark, tables_dir, "documents"), length=35)
+    return left.select("doc_id", F.col("n_units").alias("n_words"), _removed().alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove strings of 400 bytes and more that repeat, and report what is left of each document."""
+    from gambit.llm.suffix_dedup import remove_repeated_bytes
+
+    left = remove_repeated_bytes(_table(spark, tables_dir, "documents"), length=400)
+    return left.select(
+        "doc_id",
+        F.col("n_units").alias("n_bytes"),
+        _removed().alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
