@@ -124,7 +124,8 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, unit: Unit, length: int,
     yields (row, flags): which windows of a piece another piece has as well.
     """
     places = cut_lineage(_places(docs, unit, length, gram), "places")
-    often = places.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
+    # Written first, so that Spark can split a seed that stands in very many places when it joins.
+    often = cut_lineage(places.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"), "shared-seeds")
     shared = cut_lineage(places.join(often, "seed"), "shared-places")
     distinct = shared.groupBy("seed", "stretch").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "count")).alias("at")

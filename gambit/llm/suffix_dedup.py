@@ -16,10 +16,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from gambit.llm import repeats
+from gambit.llm import hashing, repeats
 
 SEED_BYTES = 64
-BLOCK = 512
+BLOCK = 4096
 SHARD_BYTES = 3 << 19
 
 
@@ -110,35 +110,25 @@ def _shard_repeats(pieces: list[bytes], length: int) -> list[np.ndarray]:
     return [again[a : a + n - length + 1] for a, n in zip(starts, sizes)]
 
 
-def _sorted_windows(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(windows, piece, start): all windows of the pieces in the order of their suffix array."""
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    sizes = np.array([len(p) for p in pieces])
-    starts = np.cumsum(sizes) - sizes
-    order, _ = suffix_array(data)
-    piece = np.repeat(np.arange(len(pieces)), sizes)
-    order = order[order + length <= (starts + sizes)[piece[order]]]
-    windows = np.lib.stride_tricks.sliding_window_view(data, length)[order]
-    return np.ascontiguousarray(windows).view(f"S{length}").ravel(), piece[order], order - starts[piece[order]]
+def _window_hashes(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, bounds): the hash of every window, piece after piece."""
+    hashes = [hashing.windows(hashing.byte_values(np.frombuffer(p, np.uint8)), length) for p in pieces]
+    return np.concatenate(hashes), np.cumsum([0, *(len(h) for h in hashes)])
 
 
 def _merge_repeats(left: list[bytes], right: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(piece, flags): windows that two shards share, found by binary search of one in the other."""
-    windows, piece, start = _sorted_windows(left, length)
-    sought, other, other_start = _sorted_windows(right, length)
-    if not len(windows) or not len(sought):
-        return
-    low, high = np.searchsorted(windows, sought, "left"), np.searchsorted(windows, sought, "right")
-    hit = high > low
-    edges = np.zeros(len(windows) + 1, np.int64)
-    np.add.at(edges, low[hit], 1)
-    np.add.at(edges, high[hit], -1)
-    found = np.cumsum(edges[:-1]) > 0
-    for pieces, base, which, where in ((left, 0, piece[found], start[found]), (right, len(left), other[hit], other_start[hit])):
-        for p in np.unique(which):
-            flags = np.zeros(len(pieces[p]) - length + 1, bool)
-            flags[where[which == p]] = True
-            yield base + int(p), flags
+    """(piece, flags): windows that two blocks share, found by binary search of each in the other.
+
+    The windows stand for the suffixes that begin with them; they are kept in
+    order of a 64-bit hash, so that one step compares one number, not a string.
+    """
+    sides = [_window_hashes(pieces, length) for pieces in (left, right)]
+    for k, (hashes, bounds) in enumerate(sides):
+        other = np.sort(sides[1 - k][0])
+        at = np.searchsorted(other, hashes)
+        hit = other[np.minimum(at, len(other) - 1)] == hashes
+        for p in np.unique(np.searchsorted(bounds, np.flatnonzero(hit), "right") - 1):
+            yield k * len(left) + int(p), hit[bounds[p] : bounds[p + 1]]
 
 
 def _suffix_arrays(length: int):
@@ -148,18 +138,26 @@ def _suffix_arrays(length: int):
         block, one = rows["block"].to_numpy(), (rows["block_a"] == rows["block_b"]).to_numpy()
         shard: list[int] = []
         size = 0
+
+        def sort(shard: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+            return ((k, f) for k, f in zip(shard, _shard_repeats([pieces[k] for k in shard], length)) if f.any())
+
         for first, end in zip(bounds[:-1], bounds[1:]):
             if one[first]:
+                more = sum(len(p) for p in pieces[first:end])
+                if shard and size + more > SHARD_BYTES:
+                    yield from sort(shard)
+                    shard, size = [], 0
                 shard.extend(range(first, end))
-                size += sum(len(p) for p in pieces[first:end])
+                size += more
             else:
                 sides = [[k for k in range(first, end) if (block[k] == block[first]) == same] for same in (True, False)]
-                both = sides[0] + sides[1]
-                for k, flags in _merge_repeats([pieces[k] for k in sides[0]], [pieces[k] for k in sides[1]], length):
-                    yield both[k], flags
-            if shard and (size >= SHARD_BYTES or end == bounds[-1]):
-                yield from ((k, f) for k, f in zip(shard, _shard_repeats([pieces[k] for k in shard], length)) if f.any())
-                shard, size = [], 0
+                if sides[1]:
+                    both = sides[0] + sides[1]
+                    for k, flags in _merge_repeats([pieces[k] for k in sides[0]], [pieces[k] for k in sides[1]], length):
+                        yield both[k], flags
+        if shard:
+            yield from sort(shard)
 
     return compare
 
