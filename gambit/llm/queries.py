@@ -41,3 +41,36 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group embeddings of equal label with a cosine of 0.98 or more."""
+    from gambit.llm.vector_dedup import near_duplicate_vectors
+
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.98)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix all documents to source weights 3, 1, 2, at 150% of their words, and report what each gives."""
+    from gambit.llm.mixing import mix_sources
+
+    documents, parts = mix_sources(_table(spark, tables_dir, "documents"), weights=(3, 1, 2), total=1.5, most=2.0)
+    taken = parts.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    return documents.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
+
+
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by URL rules and by the list of URLs on unwanted hosts."""
+    from gambit.llm.url_filter import filter_urls, urls_of_unwanted_hosts
+
+    pages = _table(spark, tables_dir, "pages")
+    return filter_urls(pages, urls_of_unwanted_hosts(pages), URL_RULES)
