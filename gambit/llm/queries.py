@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,3 +76,60 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     pages = _table(spark, tables_dir, "pages")
     return filter_urls(pages, urls_of_unwanted_hosts(pages), URL_RULES)
+
+
+def _hex(hashes: str) -> Column:
+    return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint all documents and edited versions of them, and compare these and neighbours."""
+    from gambit.llm.fingerprints import fingerprint_edits
+
+    return fingerprint_edits(_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        _hex("hashes").alias("fingerprint"),
+        _hex("edited_hashes").alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of all documents, after learning from three quarters of those with a known one."""
+    from gambit.llm.language_id import fit_languages, identify_languages
+
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of all pages, with weights learned from pages that mark their article."""
+    from gambit.llm.main_text import extract_main_text, learn_weights
+
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    text = extract_main_text(F.col("html"), learn_weights(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents into their three best segmentations, and decode the best again.
+
+    The model is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    from gambit.llm.pieces import decode, encode
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return decode(encode(docs, model, n_best=3), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_pieces"),
+        "ids",
+        "score",
+        "next_best",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
+    )
