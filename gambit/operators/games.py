@@ -130,11 +130,3 @@ def quality_flags(bronze: DataFrame) -> DataFrame:
         (~flag(F.col("rules") == "chess")).alias("variant"),
         epoch_to_timestamp("end_time").isNull().alias("bad_end_time"),
     )
-
-
-def coerce_game_types(games: DataFrame) -> DataFrame:
-    """Silver rows whose ``date`` and ``user_rating`` arrive untyped (text, or a float rating
-    from an inferred source): invalid values become NULL instead of failing the job."""
-    return games.withColumn("date", F.col("date").try_cast("timestamp_ntz")).withColumn(
-        "user_rating", F.col("user_rating").try_cast("double").try_cast("int")
-    )

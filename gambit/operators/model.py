@@ -44,7 +44,10 @@ def outcome_features(silver: DataFrame) -> DataFrame:
 def fit_and_score(silver: DataFrame, seed: int = SEED) -> DataFrame:
     """Held-out games with the actual outcome, the predicted one and the three probabilities."""
     data = outcome_features(silver)
-    train, test = data.randomSplit([TRAIN_SHARE, 1 - TRAIN_SHARE], seed=seed)
+    # A game can stand in both players' archives: all its rows go to the same side.
+    game = F.coalesce("game_id", F.concat_ws("|", "username", F.col("date").cast("string")))
+    in_training = F.pmod(F.xxhash64(game, F.lit(seed)), F.lit(1000)) < round(1000 * TRAIN_SHARE)
+    train, test = data.where(in_training), data.where(~in_training)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="tc", outputCol="tc_idx", handleInvalid="keep"),

@@ -77,7 +77,8 @@ def exported_rows(spark: SparkSession, export_dir: str, datasets: list[str]) ->
     for name in datasets:
         suffix = f"_{name}.csv"
         files = spark.read.option("header", True).csv(f"{export_dir}/*{suffix}").select(
-            F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name")
+            # The path comes as a URI, in which a plus sign stands for itself.
+            F.url_decode(F.replace(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1), F.lit("+"), F.lit("%2B"))).alias("file_name")
         )
         frames.append(
             files.groupBy("file_name")

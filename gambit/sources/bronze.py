@@ -38,6 +38,9 @@ BRONZE_READ = schemas._fields(
     ("archive_month", schemas.IntegerType()),
 )
 
+#: How Bronze files write instants: with all digits that a timestamp has.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def current_bronze(raw: DataFrame) -> DataFrame:
     """Rows of the latest landing of each (player, year, month); exact repeats once.
@@ -68,6 +71,7 @@ def write_bronze(games: DataFrame, bronze_dir: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
+        .option("timestampFormat", MICROSECONDS)
         .partitionBy(*BRONZE_PARTITIONS)
         .json(bronze_dir)
     )
@@ -81,14 +85,14 @@ def append_bronze(games: DataFrame, bronze_dir: str) -> None:
         "archive_year",
         "archive_month",
     )
-    out.write.mode("append").option("compression", "gzip").partitionBy(*BRONZE_PARTITIONS).json(bronze_dir)
+    out.write.mode("append").option("compression", "gzip").option("timestampFormat", MICROSECONDS).partitionBy(*BRONZE_PARTITIONS).json(bronze_dir)
 
 
 def read_bronze_files(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Every landed row in the Bronze folder; player, year and month come from the path."""
     if not path_exists(spark, bronze_dir):
         return empty(spark, schemas.RAW_GAMES)
-    df = spark.read.schema(BRONZE_READ).option("mode", "PERMISSIVE").json(bronze_dir)
+    df = spark.read.schema(BRONZE_READ).option("mode", "PERMISSIVE").option("timestampFormat", MICROSECONDS).json(bronze_dir)
     return df.withColumnRenamed("username", "player").select(*RAW_COLUMNS)
 
 

@@ -1,9 +1,10 @@
 """Silver, KPIs and daily opening counts maintained from a stream of Bronze landings.
 
-Each micro-batch holds whole landings (rows of one player-month written at one
-``landed_at``). Within a batch the latest landing of a month wins; across
-batches a landing replaces the month only if it is not older than the one
-already merged, which a small append-only version log records.
+A landing is the rows of one player-month written at one ``landed_at``; it may
+arrive in several files and batches. Within a batch the latest landing of a
+month wins; across batches a newer landing replaces the month, more rows of the
+same landing join those already merged, and an older one is ignored. A small
+append-only log records which landing was merged.
 """
 
 from __future__ import annotations
@@ -70,13 +71,22 @@ class SilverState:
         rows = cut_lineage(newer_landings(self.spark, batch, self.versions_dir), "stream-landings")
         if rows.isEmpty():
             return None
-        new_keyed = cut_lineage(build_silver(rows, self.book), "stream-silver-rows")
+        new_keyed = cut_lineage(self.with_earlier_parts(rows, build_silver(rows, self.book)), "stream-silver-rows")
         merge_into_silver(self.spark, self.silver_dir, new_keyed)
         rows.select(F.col("player").alias("username"), "archive_year", "archive_month", "landed_at").distinct().write.mode(
             "append"
         ).parquet(self.versions_dir)
         return new_keyed
 
+    def with_earlier_parts(self, rows: DataFrame, new_keyed: DataFrame) -> DataFrame:
+        """Add the stored rows of landings that arrive in several files or batches."""
+        months = rows.select(F.col("player").alias("username"), "archive_year", "archive_month", "landed_at").distinct()
+        merged = read_parquet(self.spark, self.versions_dir, VERSIONS, missing_ok=True).groupBy(*MERGE_KEY).agg(F.max("landed_at").alias("landed_at"))
+        continued = months.join(merged, [*MERGE_KEY, "landed_at"], "left_semi").select(*MERGE_KEY)
+        stored = self.silver().join(continued, MERGE_KEY, "left_semi")
+        earlier = stored.join(new_keyed.select(*MERGE_KEY, "file_pos"), [*MERGE_KEY, "file_pos"], "left_anti")
+        return new_keyed.unionByName(earlier.withColumn("player", F.col("username")))
+
     def silver(self) -> DataFrame:
         return read_silver_keyed(self.spark, self.silver_dir)
 
@@ -133,7 +143,7 @@ def stream_opening_counts(spark: SparkSession, source_dir: str, book: DataFrame,
         marker = f"{delta_dir}/epoch={epoch}"
         if not path_exists(spark, f"{marker}/_SUCCESS"):
             rows = newer_landings(spark, batch, state.versions_dir)
-            new_keyed = build_silver(rows, state.book)
+            new_keyed = state.with_earlier_parts(rows, build_silver(rows, state.book))
             months = rows.select(F.col("player").alias("username"), "archive_year", "archive_month").distinct()
             old = state.silver().join(months, MERGE_KEY, "left_semi")
             delta = _daily(new_keyed, 1).unionByName(_daily(old, -1))
