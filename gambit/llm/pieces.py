@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from gambit.llm import hashing, texts
 
 SPACE = "▁"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 
 @dataclass
@@ -36,7 +36,8 @@ class Pieces:
 
     path: str
     n_best: int
-    known: dict[int, list[tuple[float, tuple[int, ...]]]] = field(default_factory=dict)
+    known: dict[int, tuple[float, tuple[int, ...], float]] = field(default_factory=dict)
+    older: dict[int, tuple[float, tuple[int, ...], float]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         import sentencepiece
@@ -72,33 +73,65 @@ class Pieces:
         start[offsets[:-1][offsets[:-1] < len(data)]] = True
         return np.flatnonzero(start)
 
-    def segment(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
-        """The n best (score, ids) of a word, best first; equal scores in order of ids."""
+    def _lattice(self, word: str) -> tuple[list[float], list[tuple[int, int, float, tuple[int, ...]]]]:
+        """(best score of each beginning, edges): an edge is (start, end, score, ids), in order of start."""
         n = len(word)
         step, missing = self.steps.get, ()
         best = [0.0] + [-np.inf] * n
-        ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
+        edges = []
         for start in range(n):
             base = best[start]
             for end in range(start + 1, n + 1):
                 found = step(word[start:end], missing)
                 if end == start + 1 and not found:
-                    ids = tuple(self.byte_id[b] for b in word[start].replace(SPACE, " ").encode())
-                    entry = (self.byte_score * len(ids), ids)
-                elif found == missing:
+                    ids = tuple([self.byte_id[b] for b in word[start].replace(SPACE, " ").encode()])
+                    edges.append((start, end, self.byte_score * len(ids), ids))
+                elif found:
+                    edges.append((start, end, found[0], found[1]))
+                elif found is missing:
                     break
                 else:
-                    entry = found
-                if entry:
-                    ending[end].append((start, *entry))
-                    if base + entry[0] > best[end]:
-                        best[end] = base + entry[0]
-        if self.n_best == 1 or n == 1:
-            ids, at = (), n
-            while at:
-                at, _, last = max((e for e in ending[at]), key=lambda e: (best[e[0]] + e[1], -e[0]))
-                ids = last + ids
-            return [(best[n], ids)]
+                    continue
+                total = base + edges[-1][2]
+                if total > best[end]:
+                    best[end] = total
+        return best, edges
+
+    def segment(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        """(score, ids, loss): the best segmentation, and how much worse the second best is."""
+        best, edges = self._lattice(word)
+        n = len(word)
+        if len(edges) == 1:
+            return best[n], edges[0][3], np.inf
+        left = [-np.inf] * n + [0.0]  # best score from each position to the end
+        into: list[tuple | None] = [None] * (n + 1)  # the best edge into each position
+        for edge in edges:
+            if into[edge[1]] is None and best[edge[0]] + edge[2] == best[edge[1]]:
+                into[edge[1]] = edge
+        path, at = [], n
+        while at:
+            path.append(into[at])
+            at = into[at][0]
+        path.reverse()
+        # Any other segmentation has an edge that is not on the best path.
+        second = -np.inf
+        if self.n_best > 1:
+            on_path = {(edge[0], edge[1]) for edge in path}
+            for start, end, score, _ in reversed(edges):
+                rest = score + left[end]
+                if rest > left[start]:
+                    left[start] = rest
+                if best[start] + rest > second and (start, end) not in on_path:
+                    second = best[start] + rest
+        return best[n], tuple([k for edge in path for k in edge[3]]), best[n] - second
+
+    def n_bests(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        """The n best (score, ids) of a word, best first."""
+        best, edges = self._lattice(word)
+        n = len(word)
+        ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
+        for start, end, score, ids in edges:
+            ending[end].append((start, score, ids))
         found: list[tuple[float, tuple[int, ...]]] = []
         # (minus the best possible total, ids from here to the end, position, score from here to the end)
         open_ = [(-best[n], (), n, 0.0)]
@@ -108,19 +141,20 @@ class Pieces:
             visits[at] += 1
             if at == 0:
                 found.append((-total, tail))
-            elif visits[at] <= self.n_best:  # a position is on the n best paths in at most n ways
+            elif visits[at] <= self.n_best:  # the n best paths pass a position in at most n ways
                 for start, score, ids in ending[at]:
                     heapq.heappush(open_, (-(best[start] + score + behind), ids + tail, start, score + behind))
         return found
 
-    def segment_all(self, keys: np.ndarray, words: list[str]) -> list[list[tuple[float, tuple[int, ...]]]]:
+    def segment_all(self, keys: np.ndarray, words: list[str]) -> list[tuple[float, tuple[int, ...], float]]:
+        """Segment distinct words; those met lately are remembered."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         out = []
         for key, word in zip(keys.tolist(), words):
             got = self.known.get(key)
             if got is None:
-                got = self.known[key] = self.segment(word)
+                got = self.known[key] = self.older.get(key) or self.segment(word)
             out.append(got)
         return out
 
@@ -130,19 +164,19 @@ def _pieces(name: str, n_best: int) -> Pieces:
     return Pieces(SparkFiles.get(name), n_best)
 
 
-def _alternatives(words: list[list[tuple[float, tuple[int, ...]]]], at: np.ndarray, loss: np.ndarray, score: float, n_best: int) -> list[dict]:
-    """The next best segmentations of a text, as the pieces they replace in the best one."""
-    # Each uses only words whose second choice is among the n - 1 that cost least.
-    cheap = np.argsort(loss, kind="stable")[: n_best - 1]
-    cheap = [int(k) for k in cheap if np.isfinite(loss[k])]
+def _alternatives(words: list[list[tuple[float, tuple[int, ...]]]], at: np.ndarray, score: float, n_best: int) -> list[dict]:
+    """The next best segmentations of a text, as the pieces they replace in the best one.
+
+    ``words`` has the n best segmentations of the n - 1 words whose second best
+    costs least; the next best ones of the text change no other word.
+    """
     choices = []
-    for picks in product(*(range(len(words[k])) for k in cheap)):
+    for picks in product(*(range(len(w)) for w in words)):
         if any(picks):
-            lost = sum(words[k][0][0] - words[k][p][0] for k, p in zip(cheap, picks))
-            choices.append((lost, picks))
+            choices.append((sum(w[0][0] - w[p][0] for w, p in zip(words, picks)), picks))
     out = []
     for lost, picks in heapq.nsmallest(n_best - 1, choices):
-        changes = [{"at": int(at[k]), "old": len(words[k][0][1]), "ids": list(words[k][p][1])} for k, p in sorted(zip(cheap, picks)) if p]
+        changes = [{"at": int(a), "old": len(w[0][1]), "ids": list(w[p][1])} for a, w, p in zip(at, words, picks) if p]
         out.append({"score": score - lost, "changes": changes})
     return out
 
@@ -171,21 +205,22 @@ def encode_texts(column: pa.Array, pieces: Pieces) -> Iterator[pa.RecordBatch]:
         raw = data.tobytes()
         words = [(SPACE if opens[k] else "") + raw[starts[k] : ends[k]].decode().replace(" ", SPACE) for k in sample]
         known = pieces.segment_all(distinct, words)
-        best = [w[0][1] for w in known]
+        gain, best, loss = zip(*known) if known else ((), (), ())
         size = np.array([len(b) for b in best], np.int64)
         flat = np.array([k for b in best for k in b], np.int32)
         at = np.cumsum(size) - size
-        loss = np.array([w[0][0] - w[1][0] if len(w) > 1 else np.inf for w in known])
-        gain = np.array([w[0][0] for w in known])
+        gain, loss = np.array(gain, np.float64), np.array(loss, np.float64)
         lengths = size[which]
-        begins = np.concatenate([[0], np.cumsum(lengths)])
+        begins = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
         ids = flat[np.arange(begins[-1]) - np.repeat(begins[:-1] - at[which], lengths)]
         scores, others = [], []
         for a, b in zip(bounds[:-1], bounds[1:]):
             scores.append(float(gain[which[a:b]].sum()))
             lost = loss[which[a:b]]
-            few = np.sort(np.argpartition(lost, pieces.n_best - 2)[: pieces.n_best - 1]) if pieces.n_best > 1 and b - a >= pieces.n_best else np.arange(b - a)
-            others.append(_alternatives([known[which[a + k]] for k in few], begins[a + few] - begins[a], lost[few], scores[-1], pieces.n_best))
+            few = np.argpartition(lost, pieces.n_best - 2)[: pieces.n_best - 1] if 1 < pieces.n_best <= b - a else np.arange(b - a)
+            few = np.sort(few[np.isfinite(lost[few])]) if pieces.n_best > 1 else few[:0]
+            again = [pieces.n_bests(words[which[a + k]]) for k in few]
+            others.append(_alternatives(again, begins[a + few] - begins[a], scores[-1], pieces.n_best))
         lists = pa.ListArray.from_arrays(pa.array(begins[bounds], pa.int32()), pa.array(ids))
         yield pa.RecordBatch.from_arrays([lists, pa.array(scores, pa.float64()), pa.array(others, _ENCODED.field("next_best").type)], schema=_ENCODED)
 
