@@ -27,7 +27,9 @@ from pyspark.sql.types import StructType
 from gambit.llm import hashing, texts
 
 SPACE = "▁"
-CACHED_WORDS = 100_000
+CACHED_WORDS = 50_000
+
+Edge = tuple[int, int, float, tuple[int, ...]]
 
 
 @dataclass
@@ -46,8 +48,8 @@ class Pieces:
         size = model.vocab_size()
         self.text = [b""] * size
         self.byte_id: dict[int, int] = {}
-        # Every beginning of a piece; those that are pieces themselves have their score and id.
-        self.steps: dict[str, tuple[float, tuple[int, ...]] | None] = {}
+        # The pieces as a tree of characters; where a piece ends, "" has its score and id.
+        self.steps: dict = {}
         self.joined = np.zeros((256, 256), bool)  # bytes that follow each other in some piece
         for k in range(size):
             piece = model.id_to_piece(k)
@@ -58,9 +60,10 @@ class Pieces:
                 self.text[k] = piece.replace(SPACE, " ").encode()
                 raw = np.frombuffer(self.text[k], np.uint8)
                 self.joined[raw[:-1], raw[1:]] = True
-                for end in range(1, len(piece)):
-                    self.steps.setdefault(piece[:end], None)
-                self.steps[piece] = (model.get_score(k), (k,))
+                node = self.steps
+                for character in piece:
+                    node = node.setdefault(character, {})
+                node[""] = (model.get_score(k), (k,))
         if len(self.byte_id) < 256:
             raise ValueError(f"{self.path}: the model has no pieces for single bytes")
         # Bytes stand in only for characters without a piece of their own.
@@ -73,41 +76,40 @@ class Pieces:
         start[offsets[:-1][offsets[:-1] < len(data)]] = True
         return np.flatnonzero(start)
 
-    def _lattice(self, word: str) -> tuple[list[float], list[tuple[int, int, float, tuple[int, ...]]]]:
-        """(best score of each beginning, edges): an edge is (start, end, score, ids), in order of start."""
+    def _lattice(self, word: str) -> tuple[list[float], list[Edge], list[Edge | None]]:
+        """(best, edges, into): best score of each beginning, all edges in order of start, and the best edge into each end."""
         n = len(word)
-        step, missing = self.steps.get, ()
         best = [0.0] + [-np.inf] * n
+        into: list[Edge | None] = [None] * (n + 1)
         edges = []
         for start in range(n):
-            base = best[start]
-            for end in range(start + 1, n + 1):
-                found = step(word[start:end], missing)
-                if end == start + 1 and not found:
-                    ids = tuple([self.byte_id[b] for b in word[start].replace(SPACE, " ").encode()])
-                    edges.append((start, end, self.byte_score * len(ids), ids))
-                elif found:
-                    edges.append((start, end, found[0], found[1]))
-                elif found is missing:
+            base, node, end = best[start], self.steps, start
+            for character in word[start:] if start else word:
+                node = node.get(character)
+                if node is None:
                     break
-                else:
-                    continue
-                total = base + edges[-1][2]
-                if total > best[end]:
-                    best[end] = total
-        return best, edges
+                end += 1
+                found = node.get("")
+                if found:
+                    edge = (start, end, found[0], found[1])
+                    edges.append(edge)
+                    if base + found[0] > best[end]:
+                        best[end], into[end] = base + found[0], edge
+            if "" not in self.steps.get(word[start], ()):
+                ids = tuple([self.byte_id[b] for b in word[start].replace(SPACE, " ").encode()])
+                edge = (start, start + 1, self.byte_score * len(ids), ids)
+                edges.append(edge)
+                if base + edge[2] > best[start + 1]:
+                    best[start + 1], into[start + 1] = base + edge[2], edge
+        return best, edges, into
 
     def segment(self, word: str) -> tuple[float, tuple[int, ...], float]:
         """(score, ids, loss): the best segmentation, and how much worse the second best is."""
-        best, edges = self._lattice(word)
+        best, edges, into = self._lattice(word)
         n = len(word)
         if len(edges) == 1:
             return best[n], edges[0][3], np.inf
         left = [-np.inf] * n + [0.0]  # best score from each position to the end
-        into: list[tuple | None] = [None] * (n + 1)  # the best edge into each position
-        for edge in edges:
-            if into[edge[1]] is None and best[edge[0]] + edge[2] == best[edge[1]]:
-                into[edge[1]] = edge
         path, at = [], n
         while at:
             path.append(into[at])
@@ -127,7 +129,7 @@ class Pieces:
 
     def n_bests(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The n best (score, ids) of a word, best first."""
-        best, edges = self._lattice(word)
+        best, edges, _ = self._lattice(word)
         n = len(word)
         ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
         for start, end, score, ids in edges:

@@ -20,7 +20,10 @@ def _all_segmentations(pieces, word):
         return [(0.0, ())]
     found = []
     for end in range(1, len(word) + 1):
-        entry = pieces.steps.get(word[:end])
+        node = pieces.steps
+        for character in word[:end]:
+            node = node.get(character, {})
+        entry = node.get("")
         if end == 1 and not entry:
             ids = tuple(pieces.byte_id[b] for b in word[0].replace(SPACE, " ").encode())
             entry = (pieces.byte_score * len(ids), ids)
