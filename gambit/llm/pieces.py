@@ -12,6 +12,7 @@ task, and the best segmentations of a text follow from those of its parts.
 
 from __future__ import annotations
 
+import gc
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -68,6 +69,8 @@ class Pieces:
             raise ValueError(f"{self.path}: the model has no pieces for single bytes")
         # Bytes stand in only for characters without a piece of their own.
         self.byte_score = -2.0 * size
+        # The tree stays for the life of the process; the collector need not walk it again and again.
+        gc.freeze()
 
     def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where parts of the texts begin that no piece joins with what is before them."""
