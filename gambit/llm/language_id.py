@@ -158,7 +158,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         found = [broadcast.value.predict(x) for x in features(pa.array(column, pa.large_string()))]
         return pd.DataFrame({"lang": np.concatenate([f[0] for f in found]), "score": np.concatenate([f[1] for f in found])})
 
-    found = F.pandas_udf(predict, "lang string, score double")(F.lower(F.coalesce("text", F.lit(""))))
+    # Declared so that a filter on the language does not make Spark predict a second time.
+    once = F.pandas_udf(predict, "lang string, score double").asNondeterministic()
+    found = once(F.lower(F.coalesce("text", F.lit(""))))
     letters: Column = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (
         docs.withColumn("lang_pred", found)

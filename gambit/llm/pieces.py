@@ -248,6 +248,7 @@ def _extend(docs: DataFrame, schema: str, convert) -> DataFrame:
             for new in convert(batch):
                 yield pa.RecordBatch.from_arrays([*batch.slice(at, new.num_rows).columns, *new.columns], names)
                 at += new.num_rows
+        _pieces.cache_clear()  # the process may live on for other tasks, which need the memory
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, *added.fields]))
 
