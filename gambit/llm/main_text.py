@@ -88,8 +88,8 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
 def learn_weights(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
     """Score of a word (key ``""``) and of each tag, from pages with an ``article`` or ``main`` element.
 
-    At most ``sample`` such pages are read, those with the smallest hashes of
-    their text. A weight is the logarithm of how much more often a token stands
+    At most ``sample`` different pages are learned from, those with the smallest
+    hashes of their text. A weight is the logarithm of how much more often a token stands
     inside the marked part than outside. Words stay above zero and tags below.
     """
 
@@ -106,7 +106,10 @@ def learn_weights(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
                         inside -= 1
         yield pd.DataFrame([(tag, inside, n) for (tag, inside), n in seen.items()], columns=["tag", "inside", "n"])
 
-    marked = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]")).orderBy(F.xxhash64("html"), "html").limit(sample)
+    marked = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]")).withColumn("key", F.xxhash64("html"))
+    # Only the hashes are sorted; whole pages stay where they are.
+    chosen = marked.select("key").distinct().orderBy("key").limit(sample)
+    marked = marked.join(F.broadcast(chosen), "key", "left_semi").select("html")
     counts = {(r["tag"], r["inside"]): r["n"] for r in marked.mapInPandas(count, "tag string, inside boolean, n long").groupBy("tag", "inside").agg(F.sum("n").alias("n")).collect()}
     total = {side: 1 + sum(n for (_, inside), n in counts.items() if inside == side) for side in (True, False)}
     weights = {}
