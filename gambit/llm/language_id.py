@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,14 +151,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     docs = docs.drop("lang_pred", "score")
     broadcast = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(column: pd.Series) -> pd.DataFrame:
+    def predict(column: pa.Array) -> pa.Array:
         if broadcast.value is None or not len(column):
-            return pd.DataFrame({"lang": [UNKNOWN] * len(column), "score": np.zeros(len(column))})
-        found = [broadcast.value.predict(x) for x in features(pa.array(column, pa.large_string()))]
-        return pd.DataFrame({"lang": np.concatenate([f[0] for f in found]), "score": np.concatenate([f[1] for f in found])})
+            language, score = [UNKNOWN] * len(column), np.zeros(len(column))
+        else:
+            found = [broadcast.value.predict(x) for x in features(column)]
+            language, score = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+        return pa.StructArray.from_arrays([pa.array(language, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
     # Declared so that a filter on the language does not make Spark predict a second time.
-    once = F.pandas_udf(predict, "lang string, score double").asNondeterministic()
+    once = F.arrow_udf(predict, "lang string, score double").asNondeterministic()
     found = once(F.lower(F.coalesce("text", F.lit(""))))
     letters: Column = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (
