@@ -29,10 +29,26 @@ from gambit.llm import hashing, texts
 
 SPACE = "▁"
 CACHED_WORDS = 50_000
+LONG_WORD = 40
+_STEP, _SPREAD, _TABLE_BITS = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15), 20
+#: Bytes of a character by its first byte; 0 for bytes that begin none.
+_WIDTH = np.repeat(np.array([1, 0, 2, 3, 4], np.int64), [128, 64, 32, 16, 16])
 
 Edge = tuple[int, int, float, tuple[int, ...]]
 
 
+def _code(piece: bytes) -> int:
+    """The number by which ``Pieces.segment_equal`` finds a piece."""
+    code = 0
+    for byte in piece:
+        code = (code * int(_STEP) + byte + 1) % (1 << 64)
+    return code
+
+
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return (codes * _SPREAD) >> np.uint64(64 - _TABLE_BITS)
+
+
 @dataclass
 class Pieces:
     """The pieces of a model file, and what was segmented with them."""
@@ -52,6 +68,7 @@ class Pieces:
         # The pieces as a tree of characters; where a piece ends, "" has its score and id.
         self.steps: dict = {}
         self.joined = np.zeros((256, 256), bool)  # bytes that follow each other in some piece
+        scored: list[tuple[int, float, int]] = []
         for k in range(size):
             piece = model.id_to_piece(k)
             if model.is_byte(k):
@@ -65,8 +82,15 @@ class Pieces:
                 for character in piece:
                     node = node.setdefault(character, {})
                 node[""] = (model.get_score(k), (k,))
+                scored.append((_code(self.text[k]), model.get_score(k), k))
         if len(self.byte_id) < 256:
             raise ValueError(f"{self.path}: the model has no pieces for single bytes")
+        # The same pieces in order of their codes, and which upper bits of codes occur at all.
+        codes, scores, ids = zip(*sorted(scored))
+        self.codes, self.scores, self.ids = np.array(codes, np.uint64), np.array(scores, np.float64), np.array(ids, np.int32)
+        self.occurs = np.zeros(1 << _TABLE_BITS, bool)
+        self.occurs[_slots(self.codes)] = True
+        self.longest = max(map(len, self.text))
         # Bytes stand in only for characters without a piece of their own.
         self.byte_score = -2.0 * size
         # The tree stays for the life of the process; the collector need not walk it again and again.
@@ -151,16 +175,86 @@ class Pieces:
                     heapq.heappush(open_, (-(best[start] + score + behind), ids + tail, start, score + behind))
         return found
 
-    def segment_all(self, keys: np.ndarray, words: list[str]) -> list[tuple[float, tuple[int, ...], float]]:
-        """Segment distinct words; those met lately are remembered."""
+    def segment_equal(self, letters: np.ndarray) -> list[tuple[float, tuple[int, ...], float] | None]:
+        """``segment`` for many words of n bytes at once, given as an array of n rows with a word in each column.
+
+        None for words with a character that has no piece of its own.
+        """
+        n, count = letters.shape
+        word = np.arange(count)
+        score = np.full((n, n + 1, count), -np.inf)  # of the piece from a start to an end
+        piece = np.full((n, n + 1, count), -1, np.int32)
+        values = letters.astype(np.uint64) + np.uint64(1)
+        codes = np.zeros((n + 1, count), np.uint64)
+        for size in range(1, min(n, self.longest) + 1):
+            codes = codes[: n - size + 1] * _STEP + values[size - 1 :]
+            start, of = np.nonzero(self.occurs[_slots(codes)])
+            wanted = codes[start, of]
+            at = np.minimum(np.searchsorted(self.codes, wanted), len(self.codes) - 1)
+            hit = self.codes[at] == wanted
+            start, of, at = start[hit], of[hit], at[hit]
+            score[start, start + size, of] = self.scores[at]
+            piece[start, start + size, of] = self.ids[at]
+        width = _WIDTH[letters]
+        start, of = np.nonzero(width)
+        whole = np.ones(count, bool)
+        whole[of[piece[start, start + width[start, of], of] < 0]] = False
+
+        best = np.full((n + 1, count), -np.inf)
+        best[0] = 0
+        came = np.zeros((n + 1, count), np.int64)
+        for end in range(1, n + 1):
+            total = best[:end] + score[:end, end]
+            came[end] = total.argmax(axis=0)
+            best[end] = total[came[end], word]
+        if self.n_best > 1:
+            left = np.full((n + 1, count), -np.inf)  # best score from each position to the end
+            left[n] = 0
+            for start in range(n - 1, -1, -1):
+                left[start] = (score[start, start + 1 :] + left[start + 1 :]).max(axis=0)
+            score += best[:n, None]
+            score += left[None]
+        at = np.full(count, n)
+        path = []
+        while at.any():
+            before = came[at, word]
+            path.append(piece[before, at, word])
+            score[before, at, word] = -np.inf  # any other segmentation has an edge that is not on the best path
+            at = before
+        loss = np.full(count, np.inf)
+        if self.n_best > 1:
+            np.subtract(best[n], score.max(axis=(0, 1)), out=loss, where=whole)
+        ids = np.stack(path[::-1], axis=1)
+        ends = np.cumsum((ids >= 0).sum(axis=1)).tolist()
+        flat = ids[ids >= 0].tolist()
+        return [
+            (total, tuple(flat[a:b]), lost) if fits else None
+            for total, a, b, lost, fits in zip(best[n].tolist(), [0, *ends], ends, loss.tolist(), whole.tolist())
+        ]
+
+    def segment_all(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, opens: np.ndarray, word) -> list[tuple[float, tuple[int, ...], float]]:
+        """Segment distinct words; those met lately are remembered.
+
+        Word k is the ``sizes[k]`` bytes from ``starts[k]`` on, the first of
+        which stands for a space where ``opens[k]`` is true; ``word(k)`` is its text.
+        """
         if len(self.known) > CACHED_WORDS:
             self.older, self.known = self.known, {}
-        out = []
-        for key, word in zip(keys.tolist(), words):
-            got = self.known.get(key)
-            if got is None:
-                got = self.known[key] = self.older.get(key) or self.segment(word)
-            out.append(got)
+        out = [self.known.get(key) or self.older.get(key) for key in keys.tolist()]
+        new = np.array([k for k, found in enumerate(out) if found is None], np.int64)
+        new = new[np.argsort(sizes[new], kind="stable")]
+        size, first = np.unique(sizes[new], return_index=True)
+        for n, group in zip(size.tolist(), np.split(new, first[1:])):
+            step = max(1, 200_000 // (n * n)) if n <= LONG_WORD else len(group)
+            for part in (group[k : k + step] for k in range(0, len(group), step)):
+                found = [None] * len(part)
+                if n <= LONG_WORD:
+                    letters = data[np.maximum(starts[part] + np.arange(n)[:, None], 0)]
+                    letters[0, opens[part]] = 32
+                    found = self.segment_equal(letters)
+                for k, got in zip(part.tolist(), found):
+                    out[k] = got or self.segment(word(k))
+        self.known.update(zip(keys.tolist(), out))
         return out
 
 
@@ -203,13 +297,18 @@ def encode_texts(column: pa.Array, pieces: Pieces) -> Iterator[pa.RecordBatch]:
         ends = np.append(starts[1:], len(data))
         bounds = np.searchsorted(starts, offsets)
         # The first word of a text takes the space that SentencePiece puts before it.
-        opens = np.zeros(len(starts), np.uint64)
-        opens[bounds[:-1][bounds[:-1] < bounds[1:]]] = 1
-        keys = hashing.mix(hashing.stretches(hashing.byte_values(data), starts, ends) + opens)
+        opens = np.zeros(len(starts), bool)
+        opens[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+        keys = hashing.mix(hashing.stretches(hashing.byte_values(data), starts, ends) + opens.astype(np.uint64))
         distinct, sample, which = np.unique(keys, return_index=True, return_inverse=True)
         raw = data.tobytes()
-        words = [(SPACE if opens[k] else "") + raw[starts[k] : ends[k]].decode().replace(" ", SPACE) for k in sample]
-        known = pieces.segment_all(distinct, words)
+
+        def word(k: int) -> str:
+            at = sample[k]
+            return (SPACE if opens[at] else "") + raw[starts[at] : ends[at]].decode().replace(" ", SPACE)
+
+        begin = starts[sample] - opens[sample]
+        known = pieces.segment_all(distinct, data, begin, ends[sample] - begin, opens[sample], word)
         gain, best, loss = zip(*known) if known else ((), (), ())
         size = np.array([len(b) for b in best], np.int64)
         flat = np.array([k for b in best for k in b], np.int32)
@@ -224,7 +323,7 @@ def encode_texts(column: pa.Array, pieces: Pieces) -> Iterator[pa.RecordBatch]:
             lost = loss[which[a:b]]
             few = np.argpartition(lost, pieces.n_best - 2)[: pieces.n_best - 1] if 1 < pieces.n_best <= b - a else np.arange(b - a)
             few = np.sort(few[np.isfinite(lost[few])]) if pieces.n_best > 1 else few[:0]
-            again = [pieces.n_bests(words[which[a + k]]) for k in few]
+            again = [pieces.n_bests(word(which[a + k])) for k in few]
             others.append(_alternatives(again, begins[a + few] - begins[a], scores[-1], pieces.n_best))
         lists = pa.ListArray.from_arrays(pa.array(begins[bounds], pa.int32()), pa.array(ids))
         yield pa.RecordBatch.from_arrays([lists, pa.array(scores, pa.float64()), pa.array(others, _ENCODED.field("next_best").type)], schema=_ENCODED)
