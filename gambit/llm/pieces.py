@@ -6,8 +6,8 @@ these scores as exact estimates of what is left, so it finds complete
 segmentations in order of score.
 
 A text is cut first where no piece of the model joins two neighbouring bytes,
-such as before the space of a new word. Each distinct part is segmented once per
-task, and the best segmentations of a text follow from those of its parts.
+such as before the space of a new word. Each distinct part of a block of texts is
+segmented once, and the best segmentations of a text follow from those of its parts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import gc
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import product
 
@@ -28,7 +28,6 @@ from pyspark.sql.types import StructType
 from gambit.llm import hashing, texts
 
 SPACE = "▁"
-CACHED_WORDS = 50_000
 LONG_WORD = 40
 _STEP, _SPREAD, _TABLE_BITS = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15), 20
 #: Bytes of a character by its first byte; 0 for bytes that begin none.
@@ -51,12 +50,10 @@ def _slots(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Pieces:
-    """The pieces of a model file, and what was segmented with them."""
+    """The pieces of a model file."""
 
     path: str
     n_best: int
-    known: dict[int, tuple[float, tuple[int, ...], float]] = field(default_factory=dict)
-    older: dict[int, tuple[float, tuple[int, ...], float]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         import sentencepiece
@@ -232,19 +229,16 @@ class Pieces:
             for total, a, b, lost, fits in zip(best[n].tolist(), [0, *ends], ends, loss.tolist(), whole.tolist())
         ]
 
-    def segment_all(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, opens: np.ndarray, word) -> list[tuple[float, tuple[int, ...], float]]:
-        """Segment distinct words; those met lately are remembered.
+    def segment_all(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, opens: np.ndarray, word) -> list[tuple[float, tuple[int, ...], float]]:
+        """Segment distinct words, those of equal length together.
 
         Word k is the ``sizes[k]`` bytes from ``starts[k]`` on, the first of
         which stands for a space where ``opens[k]`` is true; ``word(k)`` is its text.
         """
-        if len(self.known) > CACHED_WORDS:
-            self.older, self.known = self.known, {}
-        out = [self.known.get(key) or self.older.get(key) for key in keys.tolist()]
-        new = np.array([k for k, found in enumerate(out) if found is None], np.int64)
-        new = new[np.argsort(sizes[new], kind="stable")]
-        size, first = np.unique(sizes[new], return_index=True)
-        for n, group in zip(size.tolist(), np.split(new, first[1:])):
+        out: list = [None] * len(sizes)
+        order = np.argsort(sizes, kind="stable")
+        size, first = np.unique(sizes[order], return_index=True)
+        for n, group in zip(size.tolist(), np.split(order, first[1:])):
             step = max(1, 200_000 // (n * n)) if n <= LONG_WORD else len(group)
             for part in (group[k : k + step] for k in range(0, len(group), step)):
                 found = [None] * len(part)
@@ -254,7 +248,6 @@ class Pieces:
                     found = self.segment_equal(letters)
                 for k, got in zip(part.tolist(), found):
                     out[k] = got or self.segment(word(k))
-        self.known.update(zip(keys.tolist(), out))
         return out
 
 
@@ -300,7 +293,7 @@ def encode_texts(column: pa.Array, pieces: Pieces) -> Iterator[pa.RecordBatch]:
         opens = np.zeros(len(starts), bool)
         opens[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
         keys = hashing.mix(hashing.stretches(hashing.byte_values(data), starts, ends) + opens.astype(np.uint64))
-        distinct, sample, which = np.unique(keys, return_index=True, return_inverse=True)
+        _, sample, which = np.unique(keys, return_index=True, return_inverse=True)
         raw = data.tobytes()
 
         def word(k: int) -> str:
@@ -308,7 +301,7 @@ def encode_texts(column: pa.Array, pieces: Pieces) -> Iterator[pa.RecordBatch]:
             return (SPACE if opens[at] else "") + raw[starts[at] : ends[at]].decode().replace(" ", SPACE)
 
         begin = starts[sample] - opens[sample]
-        known = pieces.segment_all(distinct, data, begin, ends[sample] - begin, opens[sample], word)
+        known = pieces.segment_all(data, begin, ends[sample] - begin, opens[sample], word)
         gain, best, loss = zip(*known) if known else ((), (), ())
         size = np.array([len(b) for b in best], np.int64)
         flat = np.array([k for b in best for k in b], np.int32)
@@ -377,4 +370,9 @@ def decode_ids(column: pa.Array, pieces: Pieces) -> pa.RecordBatch:
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """All columns of ``encoded``, with the text of its column ``ids`` as ``decoded``; null ids give an empty text."""
     name = _share(encoded, model_path)
-    return _extend(encoded, "decoded string", lambda batch: iter([decode_ids(batch.column("ids"), _pieces(name, 1))]))
+
+    def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for first in range(0, batch.num_rows, 500):
+            yield decode_ids(batch.column("ids").slice(first, 500), _pieces(name, 1))
+
+    return _extend(encoded, "decoded string", convert)
