@@ -13,7 +13,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from gambit.plans.medallion import LAST_N, TOP_K, run_medallion
-from gambit.plans.silver import book_from_tables, current_bronze_from_tables
+from gambit.plans.silver import book_from_tables
+from gambit.sources.tables import read_table
 
 
 def main(argv=None) -> None:
@@ -26,7 +27,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName("gambit").getOrCreate()
     report = run_medallion(
         spark,
-        current_bronze_from_tables(spark, args.tables),
+        read_table(spark, args.tables, "raw_games"),
         book_from_tables(spark, args.tables),
         args.out,
         last_n=args.last_n,

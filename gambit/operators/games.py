@@ -1,4 +1,4 @@
-"""Per-game columns from the archive owner's side."""
+"""Per-game columns from the archive owner's side, beside the columns that identify a Bronze row."""
 
 from __future__ import annotations
 
@@ -32,10 +32,10 @@ def other_side(owner="player") -> Column:
     return F.when(owner_is_white(owner), F.col("black")).otherwise(F.col("white"))
 
 
-def player_perspective(bronze: DataFrame) -> DataFrame:
+def player_perspective(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
     """Owner's colour, own rating, opponent rating and own result code per Bronze row."""
     return bronze.select(
-        *ROW_KEY,
+        *key,
         F.when(owner_is_white(), "white").otherwise("black").alias("color_played"),
         own_side().getField("rating").alias("user_rating"),
         other_side().getField("rating").alias("opponent_rating"),
@@ -43,20 +43,20 @@ def player_perspective(bronze: DataFrame) -> DataFrame:
     )
 
 
-def with_outcome(bronze: DataFrame) -> DataFrame:
+def with_outcome(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
     """Row id, own result code and its outcome."""
     code = own_side().getField("result")
-    return bronze.select(*ROW_KEY, code.alias("victory_method"), classify_outcome(code).alias("win_loss"))
+    return bronze.select(*key, code.alias("victory_method"), classify_outcome(code).alias("win_loss"))
 
 
-def normalize_games(bronze: DataFrame) -> DataFrame:
+def normalize_games(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
     """Owner's-view game record with outcome, times and moves, before opening labels.
 
     One row per Bronze row; nothing is filtered or de-duplicated.
     """
     code = own_side().getField("result")
     with_times = bronze.select(
-        *ROW_KEY,
+        *key,
         F.col("uuid").alias("game_id"),
         F.when(owner_is_white(), "white").otherwise("black").alias("color_played"),
         own_side().getField("rating").alias("user_rating"),
@@ -70,7 +70,7 @@ def normalize_games(bronze: DataFrame) -> DataFrame:
         pgn_moves("pgn").alias("moves"),
     )
     return with_times.select(
-        *ROW_KEY,
+        *key,
         "game_id",
         "color_played",
         "user_rating",
@@ -86,28 +86,28 @@ def normalize_games(bronze: DataFrame) -> DataFrame:
     )
 
 
-def pgn_times(bronze: DataFrame) -> DataFrame:
-    return bronze.select(*ROW_KEY, pgn_start("pgn").alias("start"), pgn_end("pgn").alias("end"))
+def pgn_times(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
+    return bronze.select(*key, pgn_start("pgn").alias("start"), pgn_end("pgn").alias("end"))
 
 
-def game_duration_year(bronze: DataFrame) -> DataFrame:
-    t = pgn_times(bronze)
-    return t.select(*ROW_KEY, duration_seconds("start", "end").alias("duration"), F.year("start").alias("year"))
+def game_duration_year(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
+    t = pgn_times(bronze, key)
+    return t.select(*key, duration_seconds("start", "end").alias("duration"), F.year("start").alias("year"))
 
 
-def moves_of(bronze: DataFrame) -> DataFrame:
-    return bronze.select(*ROW_KEY, pgn_moves("pgn").alias("moves"))
+def moves_of(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
+    return bronze.select(*key, pgn_moves("pgn").alias("moves"))
 
 
-def eco_tags(bronze: DataFrame) -> DataFrame:
-    return bronze.select(*ROW_KEY, eco_tag("pgn").alias("eco_tag"))
+def eco_tags(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
+    return bronze.select(*key, eco_tag("pgn").alias("eco_tag"))
 
 
-def end_time_utc(bronze: DataFrame) -> DataFrame:
-    return bronze.select(*ROW_KEY, epoch_to_timestamp("end_time").alias("end_ts"))
+def end_time_utc(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
+    return bronze.select(*key, epoch_to_timestamp("end_time").alias("end_ts"))
 
 
-def quality_flags(bronze: DataFrame) -> DataFrame:
+def quality_flags(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
     """Eight never-NULL data-problem flags per Bronze row; no row is dropped."""
     code = own_side().getField("result")
     moves = pgn_moves("pgn")
@@ -119,7 +119,7 @@ def quality_flags(bronze: DataFrame) -> DataFrame:
 
     present = (F.col("white.username") == F.col("player")) | (F.col("black.username") == F.col("player"))
     return bronze.select(
-        *ROW_KEY,
+        *key,
         "uuid",
         flag(F.col("pgn").isNull() | (F.col("pgn") == "")).alias("pgn_missing"),
         flag(F.size(moves) == 0).alias("no_moves"),

@@ -16,13 +16,14 @@ from gambit.operators import openings as O
 from gambit.operators import reports as R
 from gambit.plans.silver import (
     book_from_tables,
-    build_silver,
     current_bronze_from_tables,
     read_silver,
+    silver_keyed_from_tables,
     write_silver,
 )
 from gambit.session import scratch_dir
-from gambit.sources.bronze import ROW_KEY, RAW_COLUMNS
+from gambit.sources.bronze import ROW_KEY, RAW_COLUMNS, derive_current
+from gambit.sources.tables import read_table
 
 
 def scan_current_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,46 +31,50 @@ def scan_current_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_bronze_from_tables(spark, tables_dir).select(*RAW_COLUMNS)
 
 
+def _derived(spark: SparkSession, tables_dir: str, derive) -> DataFrame:
+    return derive_current(read_table(spark, tables_dir, "raw_games"), derive)
+
+
 def player_perspective(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.player_perspective(current_bronze_from_tables(spark, tables_dir))
+    return _derived(spark, tables_dir, G.player_perspective)
 
 
 def classify_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.with_outcome(current_bronze_from_tables(spark, tables_dir))
+    return _derived(spark, tables_dir, G.with_outcome)
 
 
 def normalize_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.normalize_games(current_bronze_from_tables(spark, tables_dir))
+    return _derived(spark, tables_dir, G.normalize_games)
 
 
 def pgn_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.moves_of(current_bronze_from_tables(spark, tables_dir))
+    return _derived(spark, tables_dir, G.moves_of)
 
 
 def truncated_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves cut to the book's depth (a one-row aggregate of the book, read as a scalar)."""
     depth = O.book_depth(book_from_tables(spark, tables_dir)).first()["depth"]
-    return O.truncate_moves(G.moves_of(current_bronze_from_tables(spark, tables_dir)), int(depth))
+    return O.truncate_moves(_derived(spark, tables_dir, G.moves_of), int(depth))
 
 
 def pgn_eco_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.eco_tags(current_bronze_from_tables(spark, tables_dir))
+    return _derived(spark, tables_dir, G.eco_tags)
 
 
 def pgn_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.pgn_times(current_bronze_from_tables(spark, tables_dir))
+    return _derived(spark, tables_dir, G.pgn_times)
 
 
 def game_duration_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.game_duration_year(current_bronze_from_tables(spark, tables_dir))
+    return _derived(spark, tables_dir, G.game_duration_year)
 
 
 def end_time_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.end_time_utc(current_bronze_from_tables(spark, tables_dir))
+    return _derived(spark, tables_dir, G.end_time_utc)
 
 
 def game_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.quality_flags(current_bronze_from_tables(spark, tables_dir))
+    return _derived(spark, tables_dir, G.quality_flags)
 
 
 def repeated_games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +94,7 @@ def opening_book_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, tables_dir: str, keep_moves: bool = False) -> DataFrame:
-    games = G.moves_of(current_bronze_from_tables(spark, tables_dir))
+    games = _derived(spark, tables_dir, G.moves_of)
     if keep_moves:
         games = games.withColumn("_moves_kept", F.col("moves"))
     lookup = O.opening_lookup(book_from_tables(spark, tables_dir))
@@ -104,7 +109,7 @@ def classify_opening(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def opening_tree_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = G.moves_of(current_bronze_from_tables(spark, tables_dir))
+    games = _derived(spark, tables_dir, G.moves_of)
     return O.opening_tree_counts(games, O.opening_lookup(book_from_tables(spark, tables_dir)))
 
 
@@ -113,8 +118,9 @@ def unmatched_move_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def eco_tag_vs_book(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bronze = current_bronze_from_tables(spark, tables_dir)
-    games = bronze.select(*ROW_KEY, pgn_moves_col("pgn").alias("moves"), eco_tag_col("pgn").alias("eco_tag"))
+    games = _derived(
+        spark, tables_dir, lambda rows, key: rows.select(*key, pgn_moves_col("pgn").alias("moves"), eco_tag_col("pgn").alias("eco_tag"))
+    )
     lookup = O.opening_lookup(book_from_tables(spark, tables_dir))
     return R.eco_tag_vs_book(O.classify_opening(games, lookup, ROW_KEY, "moves"))
 
@@ -122,8 +128,7 @@ def eco_tag_vs_book(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_games(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole curation job: build Silver, write it partitioned by time_class, return the written table."""
     out_dir = out_dir or scratch_dir(spark, "silver")
-    silver = build_silver(current_bronze_from_tables(spark, tables_dir), book_from_tables(spark, tables_dir))
-    write_silver(silver, out_dir)
+    write_silver(silver_keyed_from_tables(spark, tables_dir), out_dir)
     return read_silver(spark, out_dir)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gambit.operators import reports as R
 from gambit.operators import sequences as S
 from gambit.plans.curation import CURRENT_BRONZE_SQL, SILVER_GAMES_SQL
-from gambit.plans.silver import silver_from_tables, silver_keyed_from_tables
+from gambit.plans.silver import silver_from_tables, silver_keyed_from_tables, unlabelled_from_tables
 from gambit.session import scratch_dir
 from gambit.sources.sinks import write_per_player
 from gambit.schemas import SILVER_COLUMNS
@@ -32,11 +32,11 @@ def games_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def player_kpis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gold KPIs (last 20 games), written per player."""
-    return _written(spark, R.player_kpis(silver_from_tables(spark, tables_dir), LAST_N), "kpis", out_dir)
+    return _written(spark, R.player_kpis(unlabelled_from_tables(spark, tables_dir), LAST_N), "kpis", out_dir)
 
 
 def filtered_kpis(spark: SparkSession, tables_dir: str, time_classes=tuple(REPORT_TIME_CLASSES)) -> DataFrame:
-    silver = R.filter_time_classes(silver_from_tables(spark, tables_dir), list(time_classes))
+    silver = R.filter_time_classes(unlabelled_from_tables(spark, tables_dir), list(time_classes))
     return R.player_kpis(silver, LAST_N)
 
 
@@ -51,27 +51,27 @@ def top_openings(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def recency_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.recency_ranks(silver_from_tables(spark, tables_dir))
+    return S.recency_ranks(unlabelled_from_tables(spark, tables_dir))
 
 
 def color_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.color_results(silver_from_tables(spark, tables_dir))
+    return R.color_results(unlabelled_from_tables(spark, tables_dir))
 
 
 def opponent_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.opponent_strength(silver_from_tables(spark, tables_dir))
+    return R.opponent_strength(unlabelled_from_tables(spark, tables_dir))
 
 
 def upset_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.upset_wins(silver_from_tables(spark, tables_dir))
+    return R.upset_wins(unlabelled_from_tables(spark, tables_dir))
 
 
 def activity_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.activity_by_hour(silver_from_tables(spark, tables_dir))
+    return R.activity_by_hour(unlabelled_from_tables(spark, tables_dir))
 
 
 def rating_history_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rating_history_monthly(silver_from_tables(spark, tables_dir))
+    return R.rating_history_monthly(unlabelled_from_tables(spark, tables_dir))
 
 
 def opening_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,15 +83,15 @@ def opening_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def win_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.win_streaks(silver_from_tables(spark, tables_dir))
+    return S.win_streaks(unlabelled_from_tables(spark, tables_dir))
 
 
 def result_after_result(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.result_after_result(silver_from_tables(spark, tables_dir))
+    return S.result_after_result(unlabelled_from_tables(spark, tables_dir))
 
 
 def play_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.play_sessions(silver_from_tables(spark, tables_dir))
+    return S.play_sessions(unlabelled_from_tables(spark, tables_dir))
 
 
 def games_with_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,19 +265,19 @@ FROM k GROUP BY ALL
 def rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gambit.operators.sketches import rating_quantiles as quantiles
 
-    return quantiles(silver_from_tables(spark, tables_dir))
+    return quantiles(unlabelled_from_tables(spark, tables_dir))
 
 
 def duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gambit.operators.sketches import duration_quantiles as quantiles
 
-    return quantiles(silver_from_tables(spark, tables_dir))
+    return quantiles(unlabelled_from_tables(spark, tables_dir))
 
 
 def outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gambit.operators.model import fit_and_score
 
-    return fit_and_score(silver_from_tables(spark, tables_dir))
+    return fit_and_score(unlabelled_from_tables(spark, tables_dir))
 
 
 RECENCY_RANKS_SQL = f"""
@@ -292,7 +292,7 @@ FROM ({SILVER_GAMES_SQL})
 
 def time_pressure_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Losses on time per player and time class, and their share of all losses."""
-    return R.time_pressure_losses(silver_from_tables(spark, tables_dir))
+    return R.time_pressure_losses(unlabelled_from_tables(spark, tables_dir))
 
 
 TIME_PRESSURE_LOSSES_SQL = f"""

@@ -18,15 +18,15 @@ from gambit.plans.curation import SILVER_KEYED_SQL
 from gambit.plans.gold import GAMES_SUMMARY_SQL, PLAYER_KPIS_SQL, TOP_OPENINGS_SQL
 from gambit.plans.silver import (
     book_from_tables,
-    build_silver,
-    current_bronze_from_tables,
+    build_current_silver,
     read_silver,
     silver_from_tables,
+    silver_keyed_from_tables,
     write_silver,
 )
 from gambit.session import cut_lineage, scratch_dir
 from gambit.sources.sinks import CSV_OPTIONS, publish_player_csvs, write_per_player
-from gambit.sources.tables import read_parquet
+from gambit.sources.tables import read_parquet, read_table
 
 LAST_N = 20
 TOP_K = 5
@@ -110,7 +110,7 @@ def export_games_csv(spark: SparkSession, ranked: DataFrame, export_dir: str) ->
 def games_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each player's Silver games as ``<player>_games.csv`` in load order; return the rows."""
     out_dir = out_dir or scratch_dir(spark, "games-csv")
-    keyed = build_silver(current_bronze_from_tables(spark, tables_dir), book_from_tables(spark, tables_dir))
+    keyed = silver_keyed_from_tables(spark, tables_dir)
     ranked = cut_lineage(games_with_rank(keyed))
     export_games_csv(spark, ranked, f"{out_dir}/export")
     return ranked
@@ -127,14 +127,14 @@ def export_gold_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def run_medallion(
     spark: SparkSession,
-    bronze: DataFrame,
+    raw: DataFrame,
     book: DataFrame,
     out_dir: str,
     last_n: int = LAST_N,
     k: int = TOP_K,
 ) -> DataFrame:
-    """Whole run; returns rows per player and written dataset (games, summary, kpis, top_openings)."""
-    keyed = cut_lineage(build_silver(bronze, book))
+    """Whole run from all landed rows; returns rows per player and written dataset (games, summary, kpis, top_openings)."""
+    keyed = cut_lineage(build_current_silver(raw, book))
     silver_dir, gold_dir, export_dir = f"{out_dir}/silver", f"{out_dir}/gold", f"{out_dir}/export"
     write_silver(keyed, silver_dir)
     export_games_csv(spark, games_with_rank(keyed), export_dir)
@@ -156,7 +156,7 @@ def run_medallion(
 
 def medallion_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or scratch_dir(spark, "medallion")
-    return run_medallion(spark, current_bronze_from_tables(spark, tables_dir), book_from_tables(spark, tables_dir), out_dir)
+    return run_medallion(spark, read_table(spark, tables_dir, "raw_games"), book_from_tables(spark, tables_dir), out_dir)
 
 
 # Reference SQL (DuckDB dialect) over the input tables; tests compare the jobs above with it.

@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 from gambit import schemas
 from gambit.operators.games import normalize_games
-from gambit.operators.openings import MAX_BROADCAST_LINES, classify_opening, opening_lookup
-from gambit.sources.bronze import ROW_KEY, current_bronze
+from gambit.operators.openings import classify_opening, opening_lookup
+from gambit.sources.bronze import ROW_KEY, current_bronze, derive_current
 from gambit.sources.sinks import write_parquet
 from gambit.sources.tables import read_parquet, read_table
 
 SILVER_COLUMNS = schemas.SILVER_COLUMNS
 
 
-def build_silver(bronze: DataFrame, book: DataFrame, max_broadcast_lines: int = MAX_BROADCAST_LINES) -> DataFrame:
-    """Silver rows keyed by their Bronze row id (player, archive_year, archive_month, file_pos).
+def build_silver(bronze: DataFrame, book: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
+    """Silver rows beside ``key``, by default their Bronze row id (player, archive_year, archive_month, file_pos).
 
     Never filters or de-duplicates: repeated game ids stay, and games with bad
     or missing text keep NULL derived columns.
     """
-    games = normalize_games(bronze)
-    labelled = classify_opening(games, opening_lookup(book), ROW_KEY, "moves", max_broadcast_lines)
-    return labelled.select(*ROW_KEY, F.col("player").alias("username"), *[c for c in SILVER_COLUMNS if c != "username"])
+    games = normalize_games(bronze, key)
+    labelled = classify_opening(games, opening_lookup(book), key, "moves")
+    return labelled.select(*key, F.col("player").alias("username"), *[c for c in SILVER_COLUMNS if c != "username"])
+
+
+def build_current_silver(raw: DataFrame, book: DataFrame) -> DataFrame:
+    """Silver rows, keyed as by ``build_silver``, of the current ones among all landed rows."""
+    return derive_current(raw, lambda rows, key: build_silver(rows, book, key))
 
 
 def silver_rows(silver_keyed: DataFrame) -> DataFrame:
@@ -67,9 +72,15 @@ def book_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_keyed_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_silver(current_bronze_from_tables(spark, tables_dir), book_from_tables(spark, tables_dir))
+    return build_current_silver(read_table(spark, tables_dir, "raw_games"), book_from_tables(spark, tables_dir))
 
 
 def silver_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows computed from the raw tables (not written)."""
     return silver_rows(silver_keyed_from_tables(spark, tables_dir))
+
+
+def unlabelled_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows without the opening labels, for reports that need none: no move is parsed or looked up."""
+    games = derive_current(read_table(spark, tables_dir, "raw_games"), lambda rows, key: normalize_games(rows, key).drop("moves"))
+    return games.withColumnRenamed("player", "username").select(*[c for c in SILVER_COLUMNS if c not in ("eco", "family", "opening")])

@@ -26,6 +26,7 @@ from gambit.plans.silver import (
     MERGE_KEY,
     SILVER_STORED,
     book_from_tables,
+    build_current_silver,
     build_silver,
     read_silver,
     read_silver_keyed,
@@ -33,7 +34,7 @@ from gambit.plans.silver import (
 )
 from gambit.session import cut_lineage, scratch_dir
 from gambit.sources import archives as A
-from gambit.sources.bronze import RAW_COLUMNS, current_bronze, write_bronze
+from gambit.sources.bronze import RAW_COLUMNS, write_bronze
 from gambit.sources.tables import path_exists, read_table
 
 
@@ -94,11 +95,11 @@ def append_log(months: DataFrame, log_dir: str, landed_at: dt.datetime, games: D
     rows.select(*LANDING_LOG.fieldNames()).write.mode("append").parquet(log_dir)
 
 
-def ensure_silver(spark: SparkSession, silver_dir: str, bronze: DataFrame, book: DataFrame) -> None:
-    """Build Silver from current Bronze unless a complete build is already there."""
+def ensure_silver(spark: SparkSession, silver_dir: str, raw: DataFrame, book: DataFrame) -> None:
+    """Build Silver from the landed rows unless a complete build is already there."""
     if path_exists(spark, f"{silver_dir}/_SUCCESS"):
         return
-    write_silver(build_silver(bronze, book), silver_dir)
+    write_silver(build_current_silver(raw, book), silver_dir)
 
 
 def upsert_fetched(
@@ -121,7 +122,7 @@ def silver_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out_dir = out_dir or scratch_dir(spark, "silver-upsert")
     silver_dir, log_dir = f"{out_dir}/silver", f"{out_dir}/landing_log"
     book = book_from_tables(spark, tables_dir)
-    ensure_silver(spark, silver_dir, current_bronze(read_table(spark, tables_dir, "raw_games")), book)
+    ensure_silver(spark, silver_dir, read_table(spark, tables_dir, "raw_games"), book)
     upsert_fetched(
         spark,
         silver_dir,
@@ -161,7 +162,7 @@ def land_and_curate(
     username, year, month order); running it until it returns 0 lands them all.
     """
     bronze_dir, silver_dir, log_dir = f"{work_dir}/bronze", f"{work_dir}/silver", f"{work_dir}/landing_log"
-    ensure_silver(spark, silver_dir, current_bronze(raw_games), book)
+    ensure_silver(spark, silver_dir, raw_games, book)
     todo = pending_months(spark, pages, landed, log_dir)
     if max_months is not None:
         todo = todo.orderBy("username", "year", "month").limit(max_months)

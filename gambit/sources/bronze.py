@@ -13,6 +13,8 @@ rows of several landings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from gambit.sources.tables import empty, path_exists
 
 MONTH_KEY = ["player", "archive_year", "archive_month"]
 ROW_KEY = MONTH_KEY + ["file_pos"]
+LANDED_KEY = ROW_KEY + ["landed_at"]
 GAME_COLUMNS = [name for name, _ in schemas.GAME_FIELDS]
 RAW_COLUMNS = schemas.RAW_GAMES.fieldNames()
 
@@ -56,6 +59,15 @@ def current_bronze(raw: DataFrame) -> DataFrame:
     return kept.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_latest", "_repeat")
 
 
+def derive_current(raw: DataFrame, derive: Callable[..., DataFrame]) -> DataFrame:
+    """What ``derive(raw, key)`` gives for the current rows of Bronze.
+
+    Columns are derived from all landed rows first, so that the shuffle that
+    finds the current ones carries these columns and not the games' texts.
+    """
+    return current_bronze(derive(raw, LANDED_KEY)).drop("landed_at")
+
+
 def write_bronze(games: DataFrame, bronze_dir: str) -> None:
     """Write game rows (``RAW_GAMES`` columns) as Bronze JSON, replacing only the months present."""
     out = games.select(
