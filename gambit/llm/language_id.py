@@ -125,6 +125,7 @@ def fit_languages(docs: DataFrame, per_language: int = 300) -> LanguageModel | N
     same. Documents without text, letters or language teach nothing; None if no
     document is left.
     """
+    texts.bound_batches(docs.sparkSession)
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     ranked = known.select("doc_id", F.expr("row_number() over (partition by lang order by xxhash64(doc_id), doc_id)").alias("place"))
     chosen = ranked.where(F.col("place") <= per_language).select("doc_id")
@@ -148,6 +149,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     A text that is null or has no letter gets ``und`` and 0, and so does every
     text if there is no model. Columns of these two names are replaced.
     """
+    texts.bound_batches(docs.sparkSession)
     docs = docs.drop("lang_pred", "score")
     broadcast = docs.sparkSession.sparkContext.broadcast(model)
 

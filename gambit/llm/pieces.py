@@ -330,6 +330,7 @@ def _share(docs: DataFrame, model_path: str) -> str:
 
 def _extend(docs: DataFrame, schema: str, convert) -> DataFrame:
     """Add columns that ``convert`` makes of whole Arrow batches, in place of columns of these names."""
+    texts.bound_batches(docs.sparkSession)
     added = docs.sparkSession.createDataFrame([], schema).schema
     docs = docs.drop(*added.names)
     names = [*docs.columns, *added.names]

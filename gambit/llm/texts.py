@@ -6,10 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from gambit.llm import hashing
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -17,6 +19,16 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Arrow batches end after 4 MB, unless the session has a bound of its own.
+
+    Spark's own bound of 64 MB counts several times over: a batch is held in
+    Spark and in Python, for each task, on the way there and back.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+
+
 def byte_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a string column: row i is bytes[offsets[i]:offsets[i + 1]]; nulls are empty."""
     if column.null_count:
