@@ -43,6 +43,25 @@ def player_perspective(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame
     )
 
 
+def owner_names(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
+    """How the owner's name is spelt in each game, NULL if neither side has it, and whether a different spelling of White's hides the owner."""
+    white, black, owner = F.col("white.username"), F.col("black.username"), F.col("player")
+
+    def alike(name: Column) -> Column:
+        return F.lower(name) == F.lower(owner)
+
+    exact = F.coalesce(white == owner, F.lit(False)) | F.coalesce(black == owner, F.lit(False))
+    shown = F.when(exact, owner).when(alike(white), white).when(alike(black), black)
+    return bronze.select(*key, shown.alias("shown_name"), F.coalesce(~exact & alike(white), F.lit(False)).alias("hidden"))
+
+
+def owner_spellings(names: DataFrame) -> DataFrame:
+    """Games per owner and spelling, and those that ``player_perspective`` reads from the wrong side, from ``owner_names``."""
+    return names.groupBy("player", "shown_name").agg(F.count(F.lit(1)).alias("games"), F.count_if("hidden").alias("_hidden")).select(
+        "player", "shown_name", "games", F.when(F.col("shown_name").isNotNull(), F.col("_hidden")).alias("wrong_side")
+    )
+
+
 def with_outcome(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
     """Row id, own result code and its outcome."""
     code = own_side().getField("result")

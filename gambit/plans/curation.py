@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gambit.functions import eco_tag as eco_tag_col
 from gambit.functions import pgn_moves as pgn_moves_col
+from gambit.operators import clocks as K
 from gambit.operators import games as G
 from gambit.operators import openings as O
 from gambit.operators import reports as R
@@ -23,6 +24,7 @@ from gambit.plans.silver import (
 )
 from gambit.session import scratch_dir
 from gambit.sources.bronze import ROW_KEY, RAW_COLUMNS, derive_current
+from gambit.sources.sinks import write_parquet
 from gambit.sources.tables import read_table
 
 
@@ -77,6 +79,24 @@ def game_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _derived(spark, tables_dir, G.quality_flags)
 
 
+def owner_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How owners' names are spelt in their games, and how many games are credited to the wrong side for it."""
+    return G.owner_spellings(_derived(spark, tables_dir, G.owner_names))
+
+
+def move_clocks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table of all clock comments, one row per move; return it as written."""
+    out_dir = out_dir or scratch_dir(spark, "move-clocks")
+    clocks = K.move_clocks(_derived(spark, tables_dir, K.clock_columns))
+    write_parquet(clocks, out_dir)
+    return spark.read.schema(clocks.schema).parquet(out_dir)
+
+
+def time_trouble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast players move, how often they run short of time, and how those games end."""
+    return K.time_trouble(_derived(spark, tables_dir, K.clock_columns))
+
+
 def repeated_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.repeated_games(current_bronze_from_tables(spark, tables_dir))
 
@@ -327,3 +347,40 @@ SELECT c.eco AS book_eco, t.eco_tag AS tag_eco, count(*)::BIGINT AS games, coale
 FROM ({CLASSIFY_OPENING_SQL}) c JOIN ({PGN_ECO_TAG_SQL}) t USING (player, archive_year, archive_month, file_pos)
 GROUP BY ALL
 """
+
+OWNER_SPELLINGS_SQL = f"""
+SELECT player, shown_name, count(*) AS games,
+  CASE WHEN shown_name IS NOT NULL THEN count(*) FILTER (WHERE shown_name = w AND w <> player) END AS wrong_side
+FROM (SELECT player, white.username AS w, CASE WHEN white.username = player OR black.username = player THEN player
+    WHEN lower(white.username) = lower(player) THEN white.username
+    WHEN lower(black.username) = lower(player) THEN black.username END AS shown_name
+  FROM ({CURRENT_BRONZE_SQL}))
+GROUP BY player, shown_name
+"""
+
+MOVE_CLOCKS_SQL = rf"""
+WITH g AS (SELECT player, archive_year, archive_month, file_pos,
+    regexp_extract_all(replace(replace(pgn, chr(13), ''), chr(10), ''), '\[%clk (\d{{1,4}}:\d\d:\d\d(\.\d{{1,3}})?)\]', 1) AS shown,
+    CASE WHEN regexp_full_match(time_control, '\d{{1,9}}(\+\d{{1,9}})?') THEN split(time_control, '+') END AS control
+  FROM ({CURRENT_BRONZE_SQL})),
+c AS (SELECT *, unnest(shown) AS clock, unnest(range(1, len(shown) + 1)) AS ply FROM g),
+t AS (SELECT *, CASE WHEN ply % 2 = 1 THEN 'white' ELSE 'black' END AS color, split(clock, ':')[1]::BIGINT * 3600000
+    + split(clock, ':')[2]::BIGINT * 60000 + (split(clock, ':')[3]::DECIMAL(6, 3) * 1000)::BIGINT AS clock_ms FROM c)
+SELECT player, archive_year, archive_month, file_pos, ply, color, clock_ms,
+  coalesce(lag(clock_ms) OVER (PARTITION BY player, archive_year, archive_month, file_pos, color ORDER BY ply), control[1]::BIGINT * 1000)
+    - clock_ms + CASE WHEN control IS NOT NULL THEN coalesce(control[2]::BIGINT, 0) * 1000 END AS spent_ms
+FROM t
+"""
+
+TIME_TROUBLE_SQL = f"""
+WITH m AS ({MOVE_CLOCKS_SQL}), n AS ({SILVER_KEYED_SQL}), b AS ({CURRENT_BRONZE_SQL}),
+g AS (SELECT player, archive_year, archive_month, file_pos, n.time_class, win_loss, sum(spent_ms) AS spent, count(*) AS moves,
+    min(clock_ms) * 10 < any_value(split(time_control, '+')[1]::BIGINT * 1000) AS trouble
+  FROM m JOIN n USING (player, archive_year, archive_month, file_pos) JOIN b USING (player, archive_year, archive_month, file_pos)
+  WHERE color = color_played AND spent_ms IS NOT NULL GROUP BY ALL)
+SELECT player, time_class, count(*) AS games, count(*) FILTER (WHERE win_loss = 'win') AS wins,
+  count(*) FILTER (WHERE win_loss = 'loss') AS losses, count(*) FILTER (WHERE trouble) AS trouble_games,
+  count(*) FILTER (WHERE trouble AND win_loss = 'win') AS trouble_wins,
+  count(*) FILTER (WHERE trouble AND win_loss = 'loss') AS trouble_losses, sum(spent) / sum(moves) AS avg_spent_ms
+FROM g GROUP BY player, time_class
+"""

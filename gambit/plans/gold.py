@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gambit.operators import repertoire
 from gambit.operators import reports as R
 from gambit.operators import sequences as S
 from gambit.plans.curation import CURRENT_BRONZE_SQL, SILVER_GAMES_SQL
@@ -50,6 +51,16 @@ def top_openings(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return _written(spark, top, "top_openings", out_dir)
 
 
+def rating_change_by_opening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating gained or lost per player, time class and opening."""
+    return repertoire.rating_change_by_opening(silver_from_tables(spark, tables_dir))
+
+
+def opening_repertoire_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the shares of players' five most played openings change from year to year."""
+    return repertoire.opening_repertoire_drift(silver_from_tables(spark, tables_dir), TOP_K)
+
+
 def recency_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.recency_ranks(unlabelled_from_tables(spark, tables_dir))
 
@@ -303,3 +314,23 @@ SELECT username, time_class, count(*)::BIGINT AS games, count_if(win_loss = 'los
     AS timeout_share_pct
 FROM ({SILVER_GAMES_SQL}) GROUP BY ALL
 """
+
+RATING_CHANGE_BY_OPENING_SQL = f"""
+SELECT username, time_class, opening, count(*) AS games, sum(change)::BIGINT AS rating_change
+FROM (SELECT *, coalesce(user_rating - lag(user_rating) OVER (PARTITION BY username, time_class
+    ORDER BY date, game_id NULLS FIRST, user_rating, opening NULLS FIRST), 0) AS change
+  FROM ({SILVER_GAMES_SQL}) WHERE date IS NOT NULL AND user_rating IS NOT NULL)
+GROUP BY username, time_class, opening
+"""
+
+OPENING_REPERTOIRE_DRIFT_SQL = f"""
+WITH c AS (SELECT username, year, opening, count(*) AS games FROM ({SILVER_GAMES_SQL}) WHERE year IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, games / sum(games) OVER (PARTITION BY username, year) * 100 AS share,
+    row_number() OVER (PARTITION BY username, year ORDER BY games DESC, opening NULLS FIRST) <= 5 AS top FROM c),
+y AS (SELECT username, year, lag(year) OVER (PARTITION BY username ORDER BY year) AS prev_year FROM (SELECT DISTINCT username, year FROM c)),
+o AS (SELECT y.*, s.opening FROM y JOIN s ON s.username = y.username AND s.top AND s.year IN (y.year, y.prev_year) GROUP BY ALL)
+SELECT o.username, o.year, o.opening, coalesce(a.games, 0) AS games, coalesce(a.share, 0) AS share_pct, o.prev_year,
+  CASE WHEN o.prev_year IS NOT NULL THEN coalesce(b.share, 0) END AS prev_share_pct, share_pct - prev_share_pct AS share_change
+FROM o LEFT JOIN s a ON a.username = o.username AND a.year = o.year AND a.opening IS NOT DISTINCT FROM o.opening
+  LEFT JOIN s b ON b.username = o.username AND b.year = o.prev_year AND b.opening IS NOT DISTINCT FROM o.opening
+"""

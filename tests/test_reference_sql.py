@@ -13,6 +13,7 @@ import pytest
 from gambit.plans import curation as C
 from gambit.plans import gold as G
 from gambit.plans import medallion as M
+from gambit.plans import warehouse as W
 from tests.compare import assert_same_rows, duck_rows, duckdb_for, spark_rows
 
 CASES = {
@@ -55,6 +56,12 @@ CASES = {
     "games_csv_export": (M.games_csv_export, M.GAMES_CSV_EXPORT_SQL),
     "export_gold_csv": (M.export_gold_csv, M.EXPORT_GOLD_CSV_SQL),
     "medallion_run": (M.medallion_run, M.MEDALLION_RUN_SQL),
+    "owner_spellings": (C.owner_spellings, C.OWNER_SPELLINGS_SQL),
+    "move_clocks": (C.move_clocks, C.MOVE_CLOCKS_SQL),
+    "time_trouble": (C.time_trouble, C.TIME_TROUBLE_SQL),
+    "rating_change_by_opening": (G.rating_change_by_opening, G.RATING_CHANGE_BY_OPENING_SQL),
+    "opening_repertoire_drift": (G.opening_repertoire_drift, G.OPENING_REPERTOIRE_DRIFT_SQL),
+    "warehouse_load": (W.warehouse_load, W.WAREHOUSE_GAMES_SQL),
     "time_pressure_losses": (G.time_pressure_losses, G.TIME_PRESSURE_LOSSES_SQL),
 }
 
