@@ -8,6 +8,8 @@ dashboards.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,33 +127,36 @@ def export_gold_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return exported_rows(spark, f"{out_dir}/export", list(tables))
 
 
-def run_medallion(
-    spark: SparkSession,
-    raw: DataFrame,
-    book: DataFrame,
-    out_dir: str,
-    last_n: int = LAST_N,
-    k: int = TOP_K,
-) -> DataFrame:
-    """Whole run from all landed rows; returns rows per player and written dataset (games, summary, kpis, top_openings)."""
-    keyed = cut_lineage(build_current_silver(raw, book))
+def publish_reports(
+    spark: SparkSession, keyed: DataFrame, out_dir: str, last_n: int = LAST_N, k: int = TOP_K, time_classes: list[str] | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Write Silver, the games CSVs, the Gold tables and their CSVs; returns Silver and the Gold tables as written.
+
+    ``keyed`` holds Silver rows with their Bronze keys. ``time_classes`` limits
+    the Gold tables to these time classes.
+    """
     silver_dir, gold_dir, export_dir = f"{out_dir}/silver", f"{out_dir}/gold", f"{out_dir}/export"
     write_silver(keyed, silver_dir)
     export_games_csv(spark, games_with_rank(keyed), export_dir)
     silver = read_silver(spark, silver_dir)
-    write_gold(gold_tables(silver, last_n, k), gold_dir)
+    write_gold(gold_tables(silver, last_n, k, time_classes), gold_dir)
     gold = {name: read_gold(spark, gold_dir, name) for name in GOLD_SCHEMAS}
     export_csv(spark, gold, export_dir)
-    counts = [
-        silver.groupBy("username").agg(F.count(F.lit(1)).alias("rows")).withColumn("dataset", F.lit("games"))
-    ] + [
-        df.groupBy("username").agg(F.count(F.lit(1)).alias("rows")).withColumn("dataset", F.lit(name))
-        for name, df in gold.items()
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select("username", "dataset", "rows")
+    return silver, gold
+
+
+def rows_written(silver: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
+    """Rows per player and written dataset (games, summary, kpis, top_openings)."""
+    counts = [df.groupBy("username").agg(F.count(F.lit(1)).alias("rows")).withColumn("dataset", F.lit(name)) for name, df in {"games": silver, **gold}.items()]
+    return reduce(DataFrame.unionByName, counts).select("username", "dataset", "rows")
+
+
+def run_medallion(
+    spark: SparkSession, raw: DataFrame, book: DataFrame, out_dir: str, last_n: int = LAST_N, k: int = TOP_K, time_classes: list[str] | None = None
+) -> DataFrame:
+    """Whole run from all landed rows; returns rows per player and written dataset."""
+    keyed = cut_lineage(build_current_silver(raw, book))
+    return rows_written(*publish_reports(spark, keyed, out_dir, last_n, k, time_classes))
 
 
 def medallion_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

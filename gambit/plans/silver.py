@@ -44,6 +44,8 @@ SILVER_STORED = schemas._fields(
     ("archive_month", schemas.IntegerType()),
     ("file_pos", schemas.IntegerType()),
 )
+# A path cannot tell an empty time class from NULL, so the files hold the value too.
+STORED_CLASS = "stored_time_class"
 MERGE_KEY = ["username", "archive_year", "archive_month"]
 
 
@@ -51,12 +53,18 @@ def write_silver(silver_keyed: DataFrame, path: str, dynamic: bool = False) -> N
     """Snappy Parquet partitioned by time_class. A full rebuild (the default) replaces the
     whole table, so a time class that vanished from the input leaves no stale partition;
     ``dynamic`` replaces only the time classes present in ``silver_keyed``."""
-    write_parquet(silver_keyed.select(*SILVER_STORED.fieldNames()), path, partition_by=["time_class"], dynamic=dynamic)
+    rows = silver_keyed.select(*SILVER_STORED.fieldNames(), F.col("time_class").alias(STORED_CLASS))
+    write_parquet(rows, path, partition_by=["time_class"], dynamic=dynamic)
 
 
 def read_silver_keyed(spark: SparkSession, path: str) -> DataFrame:
     """Stored Silver with each row's Bronze month; an absent table reads as empty."""
-    return read_parquet(spark, path, SILVER_STORED, missing_ok=True).select(*SILVER_STORED.fieldNames())
+    files = schemas._fields(*[(f.name, f.dataType) for f in SILVER_STORED.fields], (STORED_CLASS, schemas.StringType()))
+    rows = read_parquet(spark, path, files, missing_ok=True)
+    # Only the partition without a name needs the stored value; filters on time_class prune the others.
+    named = rows.where(F.col("time_class").isNotNull())
+    unnamed = rows.where(F.col("time_class").isNull()).withColumn("time_class", F.col(STORED_CLASS))
+    return named.select(*SILVER_STORED.fieldNames()).unionByName(unnamed.select(*SILVER_STORED.fieldNames()))
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:

@@ -62,16 +62,16 @@ def merge_into_silver(spark: SparkSession, silver_dir: str, new_keyed: DataFrame
     months = new_rows.select(*MERGE_KEY).distinct()
     existing = read_silver_keyed(spark, silver_dir)
     replaced = existing.join(months, MERGE_KEY, "left_semi")
-    affected = [r["time_class"] for r in replaced.select("time_class").union(new_rows.select("time_class")).distinct().collect()]
+    # Rows with an empty time class lie in the same partition as those with none.
+    partition = F.nullif("time_class", F.lit(""))
+    affected = [r["time_class"] for r in replaced.select(partition.alias("time_class")).union(new_rows.select(partition)).distinct().collect()]
     if not affected:
         return months
     listed = [tc for tc in affected if tc is not None]
-    in_affected = F.col("time_class").isin(*listed) if listed else F.lit(False)
-    if None in affected:
-        in_affected = in_affected | F.col("time_class").isNull()
+    in_affected = F.when(partition.isNull(), F.lit(None in affected)).otherwise(partition.isin(*listed))
     kept = existing.where(in_affected).join(months, MERGE_KEY, "left_anti")
     rewritten = cut_lineage(kept.unionByName(new_rows), "merge-partitions")
-    still_there = {r["time_class"] for r in rewritten.select("time_class").distinct().collect()}
+    still_there = {r["time_class"] for r in rewritten.select(partition.alias("time_class")).distinct().collect()}
     if set(affected) - still_there:
         whole = cut_lineage(existing.where(~in_affected).unionByName(rewritten), "merge-table")
         write_silver(whole, silver_dir)

@@ -15,7 +15,8 @@ def read_book_csv(spark: SparkSession, path: str) -> DataFrame:
     """Book rows from a CSV with a header; ``book_ord`` numbers the rows in file order.
 
     The file is read with ``multiLine`` so that it stays one split and the ids
-    assigned at the scan follow file order. A missing file gives an empty book.
+    assigned at the scan follow file order. Empty cells are NULL; other text
+    stays as it is. A missing file gives an empty book.
     """
     if not path_exists(spark, path):
         return empty(spark, schemas.OPENING_BOOK)
@@ -26,4 +27,4 @@ def read_book_csv(spark: SparkSession, path: str) -> DataFrame:
         .schema(schemas._fields(*[(c, schemas.StringType()) for c in CSV_COLUMNS]))
         .csv(path)
     )
-    return raw.select(F.monotonically_increasing_id().alias("book_ord"), *CSV_COLUMNS)
+    return raw.select(F.monotonically_increasing_id().alias("book_ord"), *[F.nullif(F.col(c), F.lit("")).alias(c) for c in CSV_COLUMNS])

@@ -11,7 +11,8 @@ from gambit.operators import reports as R
 from gambit.operators import sequences as S
 from gambit.plans import curation as C
 from gambit.plans import gold as G
-from gambit.plans.silver import read_silver, silver_from_tables, silver_keyed_from_tables, write_silver
+from gambit.plans.silver import SILVER_STORED, read_silver, read_silver_keyed, silver_from_tables, silver_keyed_from_tables, write_silver
+from gambit.plans.upsert import merge_into_silver
 from gambit.session import scratch_dir
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct", "SinglePartition"]
@@ -72,3 +73,16 @@ def test_silver_scan_prunes_time_class_partitions_and_columns(spark, data_root):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(time_class" in plan and "(time_class#" in plan
     assert "ReadSchema: struct<username:string,win_loss:string>" in plan
+
+
+def test_empty_time_class_is_not_null(spark, tmp_path):
+    """Silver gives back an empty time class as stored, also after a merge of a month beside it."""
+    games = spark.createDataFrame([("ann", 1, ""), ("ann", 2, None), ("ann", 3, "blitz")], "username string, archive_month int, time_class string")
+    rows = games.select(*[F.col(f.name) if f.name in games.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SILVER_STORED])
+    rows = rows.withColumn("archive_year", F.lit(2024))
+    path = str(tmp_path / "silver")
+    write_silver(rows, path)
+    expected = {(1, ""), (2, None), (3, "blitz")}
+    assert {(r["archive_month"], r["time_class"]) for r in read_silver_keyed(spark, path).collect()} == expected
+    merge_into_silver(spark, path, rows.where("archive_month = 1"))
+    assert {(r["archive_month"], r["time_class"]) for r in read_silver_keyed(spark, path).collect()} == expected
