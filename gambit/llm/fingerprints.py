@@ -4,6 +4,10 @@ A text is cut into all runs of GRAM characters. Of every WINDOW neighbouring
 runs, the one with the smallest hash is kept, the rightmost of equals, with its
 position. Two texts that share GRAM + WINDOW - 1 characters in a row therefore
 share at least one fingerprint, wherever the passage stands.
+
+BLANKS stand before each text, and its first run is always kept. Two texts that
+begin with the same GRAM - BLANKS characters therefore share a fingerprint too,
+so even the shortest texts are still like themselves after a change at the end.
 """
 
 from __future__ import annotations
@@ -16,21 +20,25 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gambit.llm import hashing
+from gambit.llm import hashing, texts
 
-GRAM = 12
-WINDOW = 37
+GRAM = 5
+WINDOW = 4
+BLANKS = 2
 
 
 def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, positions) kept of a text; a short text keeps one, an empty text none."""
-    values = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    if not len(values):
+    """(hashes, positions) kept of a text; an empty text keeps none."""
+    characters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    if not len(characters):
         return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    grams = hashing.windows(hashing.mix(values + np.uint64(1)), min(GRAM, len(values)))
-    chosen = hashing.winnow(grams, min(WINDOW, len(grams)))
+    values = np.concatenate([np.zeros(BLANKS, np.uint64), hashing.mix(characters + np.uint64(1))])
+    grams = hashing.windows(values, min(GRAM, len(values)))
+    # The first windows begin before the first run, where no hash is smaller.
+    before = np.full(WINDOW - 1, np.iinfo(np.uint64).max, np.uint64)
+    chosen = hashing.winnow(np.concatenate([before, grams]), WINDOW) - len(before)
     chosen = chosen[np.concatenate([[True], chosen[1:] != chosen[:-1]])]
-    return (grams[chosen] >> np.uint64(32)).astype(np.uint32), chosen
+    return (grams[chosen] >> np.uint64(32)).astype(np.uint32), np.maximum(chosen - BLANKS, 0)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -56,13 +64,14 @@ def fingerprint_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
     next larger doc_id; after the last comes the first. Its first characters,
     as many as there are, replace the last quarter. Returns (doc_id, n_chars,
     edited_sha256, hashes, positions, edited_hashes, edited_positions,
-    near_edited, near_next).
+    near_edited, near_next), with four bytes for each hash, the highest first.
 
     Documents are dealt into ``parts`` ranges of ids (by default the session's
     shuffle partitions) and read in order there. The first document of a range
     also goes to the end of the range before it.
     """
     spark = docs.sparkSession
+    texts.bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     splits = np.array(_splits(docs.select("doc_id"), parts), np.int64)
@@ -99,9 +108,9 @@ def fingerprint_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
                             old_id,
                             len(old),
                             hashlib.sha256(edited.encode()).hexdigest(),
-                            old_marks[0].astype(np.int64),
+                            old_marks[0].astype(">u4").tobytes(),
                             old_marks[1],
-                            new[0].astype(np.int64),
+                            new[0].astype(">u4").tobytes(),
                             new[1],
                             likeness(old_marks[0], new[0]),
                             likeness(old_marks[0], marks[0]),
@@ -116,6 +125,6 @@ def fingerprint_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
     ordered = dealt.repartitionById(len(splits) + 1, F.col("part").cast("int")).sortWithinPartitions("part", "ahead", "doc_id")
     return ordered.mapInPandas(
         compare,
-        "doc_id long, n_chars long, edited_sha256 string, hashes array<long>, positions array<long>, "
-        "edited_hashes array<long>, edited_positions array<long>, near_edited double, near_next double",
+        "doc_id long, n_chars long, edited_sha256 string, hashes binary, positions array<long>, "
+        "edited_hashes binary, edited_positions array<long>, near_edited double, near_next double",
     )

@@ -78,10 +78,6 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_urls(pages, urls_of_unwanted_hosts(pages), URL_RULES)
 
 
-def _hex(hashes: str) -> Column:
-    return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
-
-
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint all documents and edited versions of them, and compare these and neighbours."""
     from gambit.llm.fingerprints import fingerprint_edits
@@ -90,8 +86,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         "n_chars",
         "edited_sha256",
-        _hex("hashes").alias("fingerprint"),
-        _hex("edited_hashes").alias("edited_fingerprint"),
+        F.lower(F.hex("hashes")).alias("fingerprint"),
+        F.lower(F.hex("edited_hashes")).alias("edited_fingerprint"),
         "near_edited",
         "near_next",
     )

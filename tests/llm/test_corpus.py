@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from gambit.llm import suffix_dedup
-from gambit.llm.fingerprints import fingerprint, fingerprint_edits
+from gambit.llm.fingerprints import fingerprint, fingerprint_edits, likeness
 from gambit.llm.hashing import winnow
 from gambit.llm.language_id import fit_languages, identify_languages
 from gambit.llm.main_text import extract_main_text, learn_weights
@@ -157,6 +157,14 @@ def test_edited_texts_and_fingerprints(docs):
     assert fingerprint_edits(docs.where("false")).count() == 0
 
 
+def test_short_texts_stay_alike_when_their_end_changes():
+    rng = random.Random(8)
+    for n in [*range(1, 100)] * 5:
+        old = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+        new = old[: n - n // 4] + "#" * (n // 4)
+        assert likeness(fingerprint(old)[0], fingerprint(new)[0]) > 0, (old, new)
+
+
 def test_url_rules_and_listed_urls(spark):
     urls = [None, "no scheme", "http://A.Example.ORG/es/1?x=/en/", "https://example.org/en/12", "https://example.org", "http://www.bad.net/a/?utm_source=f#t", "http://bad.net/b"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
