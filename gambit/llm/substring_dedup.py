@@ -1,9 +1,9 @@
-"""Remove passages that repeat across a corpus, by seed and extend on words.
+"""Remove passages that repeat across a corpus, by seeds and hashed windows of words.
 
-Documents are joined on winnowed seeds. Around each shared seed the texts are
-lined up and the match is extended both ways: i words to the left and the rest
-to the right, for every i, until ``length`` words agree. What agrees merges
-into maximal repeats.
+Documents are joined on winnowed seeds. Every window of ``length`` words around
+a shared seed is hashed, and windows with equal 64-bit hashes count as repeats.
+This takes the place of extending matches word by word: words themselves are
+never compared. Repeated windows that overlap merge into longer passages.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ BLOCK = 4096
 
 def _extend(length: int):
     def compare(rows: pd.DataFrame, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Extend the seed of each group to all windows around it and find those that two texts share."""
+        """Hash all windows around the seed of each group and find the hashes that occur again."""
         group = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
         data, offsets = texts.byte_column(pa.array(rows["piece"], pa.binary()).cast(pa.large_binary()).view(pa.large_string()))
         starts, ends, firsts = texts.word_spans(data, offsets)
