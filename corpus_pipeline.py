@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gambit.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from gambit.llm.mixing import mix_sources
 from gambit.llm.near_dedup import near_duplicates
-from gambit.llm.pieces import encode
+from gambit.llm.pieces import decode, encode
 from gambit.llm.suffix_dedup import remove_repeated_bytes
 from gambit.session import cut_lineage
 
@@ -51,9 +51,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the texts with the model ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    """Encode the texts, and tell as ``restored`` whether their pieces give them back.
+
+    The model is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode(docs.select("doc_id", "lang", "source", "text"), model, n_best=2).drop("text")
+    decoded = decode(encode(docs.select("doc_id", "lang", "source", "text"), model, n_best=2), model)
+    return decoded.withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("text", "decoded")
 
 
 STAGES = [

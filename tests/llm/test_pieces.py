@@ -7,6 +7,7 @@ import os
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import encode_pieces
 from gambit.llm.pieces import SPACE, Pieces, decode, encode, encode_texts
 
 
@@ -48,3 +49,8 @@ def test_round_trip_of_odd_texts(spark, model_path):
     assert [rows[i]["decoded"] for i in range(len(texts))] == [t or "" for t in texts]
     assert rows[0]["ids"] == [] and rows[8]["ids"] == rows[9]["ids"]
     assert encode(docs.where("false"), model_path).count() == 0
+
+
+def test_last_stage_tells_whether_texts_are_restored(spark, model_path):
+    docs = spark.createDataFrame([(1, "en", "s", " two  words"), (2, None, "s", None)], "doc_id long, lang string, source string, text string")
+    assert [r["restored"] for r in encode_pieces(spark, docs, "").collect()] == [True, True]
