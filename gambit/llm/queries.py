@@ -129,3 +129,23 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         "next_best",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data in all documents: counts and a digest of what is written plainly, and all spans."""
+    from gambit.llm.personal_data import KINDS, find_personal_data, written
+
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    return find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *[F.size(F.filter(plain, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(written(plain), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes in each order in which they could run, by language."""
+    from gambit.llm.filter_audit import audit_filters
+
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
