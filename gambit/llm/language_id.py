@@ -27,6 +27,13 @@ FAMILIES = {
     "slavic": ("bg", "cs", "hr", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 
+_FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
+
+
+def family_of(language: str) -> str:
+    return _FAMILY_OF.get(language, language)
+
+
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
@@ -55,33 +62,37 @@ def features(column: pa.Array) -> Iterator[np.ndarray]:
             yield counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
 
 
-def train_svm(x: np.ndarray, side: np.ndarray, cost: float = 10.0, steps: int = 300) -> np.ndarray:
-    """Weights of a linear machine with squared hinge loss; side is 1 or -1. Accelerated gradient descent."""
-    balance = np.where(side > 0, 0.5 / np.mean(side > 0), 0.5 / np.mean(side < 0)) * cost / len(x)
-    v = np.ones(x.shape[1])
+def train_svm(one: np.ndarray, other: np.ndarray, cost: float = 10.0, steps: int = 300) -> np.ndarray:
+    """Weights of a linear machine that scores rows of ``one`` above zero and rows of ``other`` below.
+
+    Squared hinge loss, accelerated gradient descent. All is kept in the rows' own precision, and no row is copied.
+    """
+    sides = [(rows, sign, np.float32(0.5 * cost / len(rows))) for rows, sign in ((one, 1), (other, -1))]
+    v = np.ones(one.shape[1], one.dtype)
     for _ in range(20):
-        v = x.T @ (balance * (x @ v))
+        v = sum(share * ((rows @ v) @ rows) for rows, _, share in sides)
         size = np.linalg.norm(v)
         v /= size
-    rate = 1 / (1e-3 + 2.2 * size)
-    w = ahead = np.zeros(x.shape[1])
+    rate = np.float32(1 / (1e-3 + 2.2 * size))
+    w = ahead = np.zeros_like(v)
     for k in range(steps):
-        short = np.maximum(0, 1 - side * (x @ ahead))
-        new = ahead - rate * (1e-3 * ahead - 2 * x.T @ (balance * side * short))
-        ahead = new + k / (k + 3) * (new - w)
+        pull = sum(2 * sign * share * (np.maximum(0, 1 - sign * (rows @ ahead)) @ rows) for rows, sign, share in sides)
+        new = ahead - rate * (np.float32(1e-3) * ahead - pull)
+        ahead = new + np.float32(k / (k + 3)) * (new - w)
         w = new
     return w
 
 
 def _duels(x: np.ndarray, label: np.ndarray) -> tuple[list[str], list[tuple[int, int]], np.ndarray]:
-    """(classes, pairs, weights): one machine for each two classes."""
-    classes = sorted(set(label))
+    """(classes, pairs, weights): one machine for each two classes. Rows of one class lie together."""
+    classes, first = np.unique(label.astype(str), return_index=True)
+    ends = {int(a): int(b) for a, b in zip(sorted(first), [*sorted(first)[1:], len(x)])}
+    rows = [x[a : ends[int(a)]] for a in first]
     pairs = list(combinations(range(len(classes)), 2))
-    weights = np.zeros((len(pairs), x.shape[1]))
+    weights = np.zeros((len(pairs), x.shape[1]), x.dtype)
     for k, (a, b) in enumerate(pairs):
-        of_both = (label == classes[a]) | (label == classes[b])
-        weights[k] = train_svm(x[of_both], np.where(label[of_both] == classes[a], 1.0, -1.0))
-    return classes, pairs, weights
+        weights[k] = train_svm(rows[a], rows[b])
+    return classes.tolist(), pairs, weights
 
 
 def _decide(x: np.ndarray, duels: tuple) -> tuple[np.ndarray, np.ndarray]:
@@ -99,13 +110,18 @@ def _decide(x: np.ndarray, duels: tuple) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LanguageModel:
-    """A machine for each two families, and for each two languages of a family."""
+    """A machine for each two families, and for each two languages of a family.
+
+    Rows of features come sorted by family and language.
+    """
 
-    def __init__(self, x: np.ndarray, language: np.ndarray) -> None:
-        family_of = {code: family for family, codes in FAMILIES.items() for code in codes}
-        family = np.array([family_of.get(code, code) for code in language])
+    def __init__(self, x: np.ndarray, language: list[str]) -> None:
+        family, language = np.array([family_of(code) for code in language]), np.array(language)
         self.families = _duels(x, family)
-        self.languages = [_duels(x[family == f], language[family == f]) for f in self.families[0]]
+        self.languages = []
+        for name in self.families[0]:
+            rows = np.flatnonzero(family == name)
+            self.languages.append(_duels(x[rows[0] : rows[-1] + 1], language[rows]))
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(language, score from 0 to 1) of each row of features."""
@@ -136,11 +152,16 @@ def fit_languages(docs: DataFrame, per_language: int = 300) -> LanguageModel | N
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "features"])
 
     sample = known.join(F.broadcast(chosen), "doc_id").select("lang", F.lower("text").alias("text"))
-    rows = sorted((r["lang"], bytes(r["features"])) for r in sample.mapInArrow(measure, "lang string, features binary").collect())
-    if not rows:
+    found = sample.mapInArrow(measure, "lang string, features binary").toArrow()
+    if not found.num_rows:
         return None
-    x = np.frombuffer(b"".join(f for _, f in rows), np.float32).reshape(-1, FEATURES).astype(np.float64)
-    return LanguageModel(x, np.array([lang for lang, _ in rows], object))
+    language, rows = found["lang"].to_pylist(), found["features"]
+    # Equal languages lie together, and equal samples in one order, so that reruns learn the same.
+    order = sorted(range(len(language)), key=lambda k: (family_of(language[k]), language[k], rows[k].as_py()))
+    x = np.empty((len(order), FEATURES), np.float32)
+    for place, k in enumerate(order):
+        x[place] = np.frombuffer(rows[k].as_buffer(), np.float32)
+    return LanguageModel(x, [language[k] for k in order])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
