@@ -19,6 +19,9 @@ from gambit.llm.pieces import decode, encode
 from gambit.llm.suffix_dedup import remove_repeated_bytes
 from gambit.session import cut_lineage
 
+#: Fifty words of three bytes each, the space included. Longer words make such a passage longer still.
+REPEATED_BYTES = 150
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without a language, and fill in the languages that are not known."""
@@ -32,8 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes and more that still repeat out of the texts."""
-    left = remove_repeated_bytes(docs, whole_characters=True).select(F.col("doc_id").alias("left_id"), F.decode("kept", "UTF-8").alias("left_text"))
+    """Cut strings of ``REPEATED_BYTES`` and more that still repeat out of the texts."""
+    left = remove_repeated_bytes(docs, REPEATED_BYTES, whole_characters=True).select(F.col("doc_id").alias("left_id"), F.decode("kept", "UTF-8").alias("left_text"))
     new = {"text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")}
     return docs.join(left, docs["doc_id"] == left["left_id"]).select(*[new.get(c, docs[c]).alias(c) for c in docs.columns])
 
