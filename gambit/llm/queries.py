@@ -136,9 +136,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gambit.llm.personal_data import KINDS, find_personal_data, written
 
     plain = F.filter("spans", lambda s: ~s["disguised"])
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
-        *[F.size(F.filter(plain, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        *map(count, KINDS),
         F.sha2(written(plain), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )

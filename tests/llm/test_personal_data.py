@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 
 from gambit.llm.personal_data import KINDS, disguised, find_personal_data, identifiers, written
+from gambit.llm.queries import personal_data
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -67,3 +69,14 @@ def test_table_with_odd_rows(spark):
     found = find_personal_data(data).withColumn("all", written("spans"))
     assert [r["all"] for r in found.orderBy("doc_id").collect()] == ["", "", "email:2:16,email:18:32", "", *["email:0:3001005"] * 2]
     assert find_personal_data(data.limit(0)).count() == 0
+
+
+def test_report_of_a_table(spark, tmp_path):
+    texts = [None, "jo@example.com or +49 171 2345678", "jo (at) example.com"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    digest = lambda spans: hashlib.sha256(spans.encode()).hexdigest()
+    assert [tuple(r)[1:] for r in personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()] == [
+        (0, 0, 0, 0, digest(""), ""),
+        (1, 0, 0, 1, digest("email:0:14,phone:18:33"), "email:0:14,phone:18:33"),
+        (0, 0, 0, 0, digest(""), "email:0:19"),
+    ]
