@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gambit import schemas
 from gambit.operators.games import normalize_games
 from gambit.operators.openings import classify_opening, opening_lookup
+from gambit.session import cut_lineage
 from gambit.sources.bronze import ROW_KEY, current_bronze, derive_current
-from gambit.sources.sinks import write_parquet
-from gambit.sources.tables import read_parquet, read_table
+from gambit.sources.tables import read_table
+from gambit.sources.versions import VersionedTable
 
 SILVER_COLUMNS = schemas.SILVER_COLUMNS
 
@@ -46,21 +47,40 @@ SILVER_STORED = schemas._fields(
 )
 # A path cannot tell an empty time class from NULL, so the files hold the value too.
 STORED_CLASS = "stored_time_class"
+SILVER_FILES = schemas._fields(*[(f.name, f.dataType) for f in SILVER_STORED.fields], (STORED_CLASS, schemas.StringType()))
 MERGE_KEY = ["username", "archive_year", "archive_month"]
+#: What the table remembers of each month merged: when it was landed, and with how many games.
+MONTH_DETAILS = schemas._fields(("landed_at", schemas.TimestampType()), ("games", schemas.LongType()))
 
 
-def write_silver(silver_keyed: DataFrame, path: str, dynamic: bool = False) -> None:
-    """Snappy Parquet partitioned by time_class. A full rebuild (the default) replaces the
-    whole table, so a time class that vanished from the input leaves no stale partition;
-    ``dynamic`` replaces only the time classes present in ``silver_keyed``."""
-    rows = silver_keyed.select(*SILVER_STORED.fieldNames(), F.col("time_class").alias(STORED_CLASS))
-    write_parquet(rows, path, partition_by=["time_class"], dynamic=dynamic)
+def silver_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Silver as stored: Parquet partitioned by time class, replaced by player and archive month."""
+    return VersionedTable(spark, path, SILVER_FILES, MERGE_KEY, ["time_class"], MONTH_DETAILS)
+
+
+def _to_files(silver_keyed: DataFrame) -> DataFrame:
+    return silver_keyed.select(*SILVER_STORED.fieldNames(), F.col("time_class").alias(STORED_CLASS))
+
+
+def write_silver(silver_keyed: DataFrame, path: str) -> None:
+    """Make these rows the whole table; readers see the old one until all are written."""
+    silver_table(silver_keyed.sparkSession, path).replace(_to_files(silver_keyed))
+
+
+def merge_into_silver(spark: SparkSession, path: str, new_keyed: DataFrame, months: DataFrame | None = None) -> None:
+    """Replace the rows of ``months`` by ``new_keyed``, by default those of the months it holds.
+
+    Only the new rows are written. ``months`` may hold ``MONTH_DETAILS``; a month without rows disappears.
+    """
+    if months is None:
+        new_keyed = cut_lineage(new_keyed, "merge-new")
+        months = new_keyed.select(*MERGE_KEY).distinct()
+    silver_table(spark, path).merge(_to_files(new_keyed), months)
 
 
 def read_silver_keyed(spark: SparkSession, path: str) -> DataFrame:
     """Stored Silver with each row's Bronze month; an absent table reads as empty."""
-    files = schemas._fields(*[(f.name, f.dataType) for f in SILVER_STORED.fields], (STORED_CLASS, schemas.StringType()))
-    rows = read_parquet(spark, path, files, missing_ok=True)
+    rows = silver_table(spark, path).read()
     # Only the partition without a name needs the stored value; filters on time_class prune the others.
     named = rows.where(F.col("time_class").isNotNull())
     unnamed = rows.where(F.col("time_class").isNull()).withColumn("time_class", F.col(STORED_CLASS))

@@ -1,150 +1,60 @@
 """Incremental Silver: merge newly fetched archive months without a rebuild.
 
-The merge unit is one player's archive month. Merging a month replaces every
-Silver row of that month. Only the time-class partitions that hold merged
-months are rewritten, from a materialised copy, so readers never see a
-half-merged partition and the job never reads a folder it is overwriting.
-
-``land_and_curate`` is the restartable job: it lands fetched months as Bronze,
-merges them into Silver and only then records them in its landing log. The log
-is the commit point, so a job that stopped anywhere is simply started again:
-months without a log row are landed and merged once more, which rewrites the
-same files and the same rows.
+The merge unit is one player's archive month. A merge writes the rows of the
+merged months only, and becomes visible together with the log of these months:
+a job that stops anywhere leaves Silver and its log as they were, and is simply
+started again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit import schemas
 from gambit.plans.curation import silver_sql_over
-from gambit.plans.ingest import BRONZE_UNION_SQL, LANDING_LOG, read_landing_log
-from gambit.plans.silver import (
-    MERGE_KEY,
-    SILVER_STORED,
-    book_from_tables,
-    build_current_silver,
-    build_silver,
-    read_silver,
-    read_silver_keyed,
-    write_silver,
-)
+from gambit.plans.ingest import BRONZE_UNION_SQL, fetched_not_landed, now, page_bronze_rows, page_months, pages_to_land
+from gambit.plans.silver import MERGE_KEY, book_from_tables, build_current_silver, build_silver, merge_into_silver, read_silver, silver_table, write_silver
 from gambit.session import cut_lineage, scratch_dir
-from gambit.sources import archives as A
-from gambit.sources.bronze import RAW_COLUMNS, write_bronze
-from gambit.sources.tables import path_exists, read_table
-
-
-def fetched_raw_rows(pages: DataFrame, landed_at: dt.datetime) -> DataFrame:
-    """Game rows of each URL's latest usable fetch, shaped like landed Bronze rows."""
-    rows = A.page_game_rows(A.latest_pages(pages).where(F.col("year").isNotNull()))
-    return rows.select(
-        F.col("username").alias("player"),
-        F.col("year").alias("archive_year"),
-        F.col("month").alias("archive_month"),
-        F.lit(landed_at).cast("timestamp").alias("landed_at"),
-        F.col("game_pos").alias("file_pos"),
-        *[name for name, _ in schemas.GAME_FIELDS],
-    ).select(*RAW_COLUMNS)
-
-
-def merge_into_silver(spark: SparkSession, silver_dir: str, new_keyed: DataFrame) -> DataFrame:
-    """Replace the Silver rows of every month present in ``new_keyed``; return the merged months.
-
-    Rewrites only the time classes that hold a merged month, old or new. A time
-    class left without rows would not be rewritten by a dynamic overwrite, so
-    in that (rare) case the whole table is rewritten from a materialised copy.
-    """
-    new_rows = cut_lineage(new_keyed.select(*SILVER_STORED.fieldNames()), "merge-new")
-    months = new_rows.select(*MERGE_KEY).distinct()
-    existing = read_silver_keyed(spark, silver_dir)
-    replaced = existing.join(months, MERGE_KEY, "left_semi")
-    # Rows with an empty time class lie in the same partition as those with none.
-    partition = F.nullif("time_class", F.lit(""))
-    affected = [r["time_class"] for r in replaced.select(partition.alias("time_class")).union(new_rows.select(partition)).distinct().collect()]
-    if not affected:
-        return months
-    listed = [tc for tc in affected if tc is not None]
-    in_affected = F.when(partition.isNull(), F.lit(None in affected)).otherwise(partition.isin(*listed))
-    kept = existing.where(in_affected).join(months, MERGE_KEY, "left_anti")
-    rewritten = cut_lineage(kept.unionByName(new_rows), "merge-partitions")
-    still_there = {r["time_class"] for r in rewritten.select(partition.alias("time_class")).distinct().collect()}
-    if set(affected) - still_there:
-        whole = cut_lineage(existing.where(~in_affected).unionByName(rewritten), "merge-table")
-        write_silver(whole, silver_dir)
-    else:
-        write_silver(rewritten, silver_dir, dynamic=True)
-    return months
-
-
-def append_log(months: DataFrame, log_dir: str, landed_at: dt.datetime, games: DataFrame | None = None) -> None:
-    """Append one landing-log row per month."""
-    rows = months.select(
-        F.col("username"),
-        F.col("archive_year"),
-        F.col("archive_month"),
-        F.lit(landed_at).cast("timestamp").alias("landed_at"),
-    )
-    if games is not None:
-        rows = rows.join(games, MERGE_KEY, "left")
-    else:
-        rows = rows.withColumn("games", F.lit(None).cast("long"))
-    rows.select(*LANDING_LOG.fieldNames()).write.mode("append").parquet(log_dir)
+from gambit.sources.bronze import write_bronze
+from gambit.sources.tables import read_table
 
 
 def ensure_silver(spark: SparkSession, silver_dir: str, raw: DataFrame, book: DataFrame) -> None:
-    """Build Silver from the landed rows unless a complete build is already there."""
-    if path_exists(spark, f"{silver_dir}/_SUCCESS"):
-        return
-    write_silver(build_current_silver(raw, book), silver_dir)
-
-
-def upsert_fetched(
-    spark: SparkSession, silver_dir: str, log_dir: str, pages: DataFrame, landed: DataFrame, book: DataFrame
-) -> DataFrame:
-    """Merge every fetched month that no log holds into Silver, then log it; returns the months merged."""
-    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    seen = landed.select(*[F.col(c).alias(n) for c, n in zip(["username", "archive_year", "archive_month"], MERGE_KEY)]).unionByName(
-        read_landing_log(spark, log_dir).select(*MERGE_KEY)
-    )
-    raw = fetched_raw_rows(pages, now).withColumnRenamed("player", "username")
-    raw = raw.join(seen, MERGE_KEY, "left_anti").withColumnRenamed("username", "player")
-    merged = merge_into_silver(spark, silver_dir, build_silver(raw, book))
-    append_log(merged, log_dir, now)
-    return merged
+    """Build Silver from the landed rows unless it is there."""
+    if not silver_table(spark, silver_dir).exists():
+        write_silver(build_current_silver(raw, book), silver_dir)
+
+
+def merged_months(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """The log of a Silver table: each month merged into it once, with the time it was landed and its games."""
+    return silver_table(spark, silver_dir).keys().where("landed_at is not null")
+
+
+def upsert_fetched(spark: SparkSession, silver_dir: str, pages: DataFrame, landed: DataFrame, book: DataFrame) -> None:
+    """Merge every fetched month that neither ``landed`` nor the table's own log holds."""
+    seen = landed.select(*MERGE_KEY).unionByName(merged_months(spark, silver_dir).select(*MERGE_KEY))
+    fetched = fetched_not_landed(pages, seen).where("year is not null")
+    raw = fetched.withColumnsRenamed({"username": "player", "year": "archive_year", "month": "archive_month", "game_pos": "file_pos"})
+    rows = cut_lineage(build_silver(raw, book), "merge-new")
+    months = rows.groupBy(*MERGE_KEY).agg(F.count(F.lit(1)).alias("games")).withColumn("landed_at", F.lit(now()).cast("timestamp"))
+    if not rows.isEmpty():
+        merge_into_silver(spark, silver_dir, rows, months)
 
 
 def silver_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Silver from current Bronze, then every fetched, not yet landed month merged into it."""
     out_dir = out_dir or scratch_dir(spark, "silver-upsert")
-    silver_dir, log_dir = f"{out_dir}/silver", f"{out_dir}/landing_log"
+    silver_dir = f"{out_dir}/silver"
     book = book_from_tables(spark, tables_dir)
     ensure_silver(spark, silver_dir, read_table(spark, tables_dir, "raw_games"), book)
-    upsert_fetched(
-        spark,
-        silver_dir,
-        log_dir,
-        read_table(spark, tables_dir, "archive_pages"),
-        read_table(spark, tables_dir, "landed_months"),
-        book,
-    )
+    upsert_fetched(spark, silver_dir, read_table(spark, tables_dir, "archive_pages"), read_table(spark, tables_dir, "landed_months"), book)
     return read_silver(spark, silver_dir)
 
 
-def pending_months(spark: SparkSession, pages: DataFrame, landed: DataFrame, log_dir: str) -> DataFrame:
-    """Usable fetched months (latest fetch per URL, one URL per month) not yet in any log."""
-    latest = A.latest_pages(pages).where(F.col("year").isNotNull())
-    one = latest.withColumn(
-        "_r",
-        F.row_number().over(Window.partitionBy("username", "year", "month").orderBy(F.col("fetched_at").desc(), F.col("archive_url"))),
-    ).where(F.col("_r") == 1)
-    seen = landed.select("username", F.col("archive_year").alias("year"), F.col("archive_month").alias("month")).unionByName(
-        read_landing_log(spark, log_dir).select("username", F.col("archive_year").alias("year"), F.col("archive_month").alias("month"))
-    )
-    return one.join(seen, ["username", "year", "month"], "left_anti").drop("_r")
+def pending_pages(spark: SparkSession, pages: DataFrame, landed: DataFrame, work_dir: str) -> DataFrame:
+    """The fetched months that the job in ``work_dir`` still has to land."""
+    done = merged_months(spark, f"{work_dir}/silver").select(*MERGE_KEY)
+    return pages_to_land(pages, landed.select(*MERGE_KEY).unionByName(done))
 
 
 def land_and_curate(
@@ -161,31 +71,17 @@ def land_and_curate(
     With ``max_months`` a run handles at most that many pending months (in
     username, year, month order); running it until it returns 0 lands them all.
     """
-    bronze_dir, silver_dir, log_dir = f"{work_dir}/bronze", f"{work_dir}/silver", f"{work_dir}/landing_log"
-    ensure_silver(spark, silver_dir, raw_games, book)
-    todo = pending_months(spark, pages, landed, log_dir)
+    ensure_silver(spark, f"{work_dir}/silver", raw_games, book)
+    todo = pending_pages(spark, pages, landed, work_dir)
     if max_months is not None:
         todo = todo.orderBy("username", "year", "month").limit(max_months)
     todo = cut_lineage(todo, "pending")
     count = todo.count()
-    if count == 0:
-        return 0
-    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    games = A.page_game_rows(todo).select(
-        F.col("username").alias("player"),
-        F.col("year").alias("archive_year"),
-        F.col("month").alias("archive_month"),
-        F.lit(now).cast("timestamp").alias("landed_at"),
-        F.col("game_pos").alias("file_pos"),
-        *[name for name, _ in schemas.GAME_FIELDS],
-    ).select(*RAW_COLUMNS)
-    write_bronze(games, bronze_dir)
-    merge_into_silver(spark, silver_dir, build_silver(games, book))
-    months = todo.select("username", F.col("year").alias("archive_year"), F.col("month").alias("archive_month"))
-    counts = A.page_game_counts(todo).select(
-        "username", F.col("year").alias("archive_year"), F.col("month").alias("archive_month"), "games"
-    )
-    append_log(months, log_dir, now, counts)
+    if count:
+        landed_at = now()
+        games = page_bronze_rows(todo, landed_at)
+        write_bronze(games, f"{work_dir}/bronze")
+        merge_into_silver(spark, f"{work_dir}/silver", build_silver(games.where("file_pos is not null"), book), page_months(todo, landed_at))
     return count
 
 
@@ -194,7 +90,7 @@ def read_job_silver(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def read_job_log(spark: SparkSession, work_dir: str) -> DataFrame:
-    return read_landing_log(spark, f"{work_dir}/landing_log")
+    return merged_months(spark, f"{work_dir}/silver")
 
 
 # Reference SQL (DuckDB dialect): Silver over every row of the union of current

@@ -5,6 +5,9 @@ one row per game element with its ``file_pos`` and the ``landed_at`` of the
 landing that wrote it. A new landing of a month replaces that month's folder
 (dynamic partition overwrite), so no other month is touched.
 
+A month landed without games has one row without position, which only says when it
+was landed, so that games of an earlier landing do not stay.
+
 The current state of Bronze is, per (player, year, month), the rows of the
 latest landing, exact repeats once. ``current_bronze`` computes it from any
 table of landed rows, so the reader stays right even if a folder received
@@ -56,7 +59,7 @@ def current_bronze(raw: DataFrame) -> DataFrame:
     latest = F.max("landed_at").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     kept = raw.withColumn("_latest", latest).where(F.col("landed_at") == F.col("_latest"))
     repeat = F.coalesce(F.lag("file_pos").over(w) == F.col("file_pos"), F.lit(False))
-    return kept.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_latest", "_repeat")
+    return kept.withColumn("_repeat", repeat).where(~F.col("_repeat") & F.col("file_pos").isNotNull()).drop("_latest", "_repeat")
 
 
 def derive_current(raw: DataFrame, derive: Callable[..., DataFrame]) -> DataFrame:

@@ -3,8 +3,8 @@
 A landing is the rows of one player-month written at one ``landed_at``; it may
 arrive in several files and batches. Within a batch the latest landing of a
 month wins; across batches a newer landing replaces the month, more rows of the
-same landing join those already merged, and an older one is ignored. A small
-append-only log records which landing was merged.
+same landing join those already merged, and an older one is ignored. The Silver
+table itself keeps which landing of each month was merged.
 """
 
 from __future__ import annotations
@@ -15,19 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gambit import schemas
 from gambit.operators import reports as R
-from gambit.plans.silver import MERGE_KEY, build_silver, read_silver_keyed
-from gambit.plans.upsert import merge_into_silver
+from gambit.plans.silver import MERGE_KEY, build_silver, merge_into_silver, read_silver_keyed, silver_table
 from gambit.session import cut_lineage
 from gambit.sources.bronze import current_bronze
 from gambit.sources.sinks import write_parquet
 from gambit.sources.tables import path_exists, read_parquet
 
-VERSIONS = schemas._fields(
-    ("username", schemas.StringType()),
-    ("archive_year", schemas.IntegerType()),
-    ("archive_month", schemas.IntegerType()),
-    ("landed_at", schemas.TimestampType()),
-)
 COUNT_DELTA = schemas._fields(
     ("day", schemas.DateType()),
     ("eco", schemas.StringType()),
@@ -47,42 +40,44 @@ def landing_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
     )
 
 
-def newer_landings(spark: SparkSession, batch: DataFrame, versions_dir: str) -> DataFrame:
-    """Rows of the batch's latest landing per month, for months not already merged at a later landing."""
+def newer_landings(batch: DataFrame, merged: DataFrame) -> DataFrame:
+    """Rows of the batch's latest landing per month, for months not already ``merged`` at a later landing."""
     current = current_bronze(batch)
-    months = current.select(F.col("player").alias("username"), "archive_year", "archive_month", "landed_at").distinct()
-    merged = read_parquet(spark, versions_dir, VERSIONS, missing_ok=True).groupBy(*MERGE_KEY).agg(F.max("landed_at").alias("_merged"))
-    fresh = months.join(merged, MERGE_KEY, "left").where(F.col("_merged").isNull() | (F.col("landed_at") >= F.col("_merged")))
-    keep = fresh.select(F.col("username").alias("player"), "archive_year", "archive_month")
-    return current.join(keep, ["player", "archive_year", "archive_month"], "left_semi")
+    key = ["player", "archive_year", "archive_month"]
+    later = merged.select(F.col("username").alias("player"), *key[1:], F.col("landed_at").alias("merged_at"))
+    # What was merged comes from the landings' own table of months, so it is looked up by month and not by game.
+    stale = current.select(*key, "landed_at").distinct().join(later, key).where("landed_at < merged_at")
+    return current.join(stale, key, "left_anti")
 
 
 class SilverState:
-    """Folders of the streamed Silver table and its month version log."""
+    """The streamed Silver table."""
 
     def __init__(self, spark: SparkSession, state_dir: str, book: DataFrame):
         self.spark = spark
         self.silver_dir = f"{state_dir}/silver"
-        self.versions_dir = f"{state_dir}/versions"
         self.book = cut_lineage(book, "stream-book")
 
+    def merged(self) -> DataFrame:
+        return silver_table(self.spark, self.silver_dir).keys()
+
     def apply(self, batch: DataFrame) -> DataFrame | None:
         """Merge a batch into Silver; return the merged Silver rows (keyed), or None if nothing changed."""
-        rows = cut_lineage(newer_landings(self.spark, batch, self.versions_dir), "stream-landings")
+        rows = cut_lineage(newer_landings(batch, self.merged()), "stream-landings")
         if rows.isEmpty():
             return None
         new_keyed = cut_lineage(self.with_earlier_parts(rows, build_silver(rows, self.book)), "stream-silver-rows")
-        merge_into_silver(self.spark, self.silver_dir, new_keyed)
-        rows.select(F.col("player").alias("username"), "archive_year", "archive_month", "landed_at").distinct().write.mode(
-            "append"
-        ).parquet(self.versions_dir)
+        months = rows.groupBy(F.col("player").alias("username"), "archive_year", "archive_month").agg(F.max("landed_at").alias("landed_at"))
+        merge_into_silver(self.spark, self.silver_dir, new_keyed, months)
+        silver_table(self.spark, self.silver_dir).compact()
         return new_keyed
 
     def with_earlier_parts(self, rows: DataFrame, new_keyed: DataFrame) -> DataFrame:
         """Add the stored rows of landings that arrive in several files or batches."""
         months = rows.select(F.col("player").alias("username"), "archive_year", "archive_month", "landed_at").distinct()
-        merged = read_parquet(self.spark, self.versions_dir, VERSIONS, missing_ok=True).groupBy(*MERGE_KEY).agg(F.max("landed_at").alias("landed_at"))
-        continued = months.join(merged, [*MERGE_KEY, "landed_at"], "left_semi").select(*MERGE_KEY)
+        continued = cut_lineage(months.join(self.merged(), [*MERGE_KEY, "landed_at"], "left_semi").select(*MERGE_KEY), "stream-continued")
+        if continued.isEmpty():
+            return new_keyed
         stored = self.silver().join(continued, MERGE_KEY, "left_semi")
         earlier = stored.join(new_keyed.select(*MERGE_KEY, "file_pos"), [*MERGE_KEY, "file_pos"], "left_anti")
         return new_keyed.unionByName(earlier.withColumn("player", F.col("username")))
@@ -142,7 +137,7 @@ def stream_opening_counts(spark: SparkSession, source_dir: str, book: DataFrame,
     def apply(batch: DataFrame, epoch: int) -> None:
         marker = f"{delta_dir}/epoch={epoch}"
         if not path_exists(spark, f"{marker}/_SUCCESS"):
-            rows = newer_landings(spark, batch, state.versions_dir)
+            rows = newer_landings(batch, state.merged())
             new_keyed = state.with_earlier_parts(rows, build_silver(rows, state.book))
             months = rows.select(F.col("player").alias("username"), "archive_year", "archive_month").distinct()
             old = state.silver().join(months, MERGE_KEY, "left_semi")

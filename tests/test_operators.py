@@ -179,8 +179,7 @@ def test_current_bronze_keeps_latest_landing_and_one_copy(spark):
 
 
 def test_merge_replaces_months_and_empties_vanished_time_classes(spark):
-    from gambit.plans.silver import SILVER_STORED, read_silver_keyed, write_silver
-    from gambit.plans.upsert import merge_into_silver
+    from gambit.plans.silver import SILVER_STORED, merge_into_silver, read_silver_keyed, write_silver
     from gambit.session import scratch_dir
 
     def rows(spec):

@@ -11,8 +11,7 @@ from gambit.operators import reports as R
 from gambit.operators import sequences as S
 from gambit.plans import curation as C
 from gambit.plans import gold as G
-from gambit.plans.silver import SILVER_STORED, read_silver, read_silver_keyed, silver_from_tables, silver_keyed_from_tables, write_silver
-from gambit.plans.upsert import merge_into_silver
+from gambit.plans.silver import SILVER_STORED, merge_into_silver, read_silver, read_silver_keyed, silver_from_tables, silver_keyed_from_tables, write_silver
 from gambit.session import scratch_dir
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct", "SinglePartition"]
