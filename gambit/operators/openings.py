@@ -1,24 +1,22 @@
 """Opening book preparation and longest-prefix opening classification.
 
-The book is small and bounded (a curated list of lines, a few thousand rows),
-so classification probes it with broadcast hash joins: one join per line
-length, each keyed on the game's first ``p`` tokens. The games are never
-shuffled for it. The book's size is checked first; a book too large to
-broadcast takes a shuffle-join path instead.
+Games find their opening with one search of a prefix index. In sorted order, the
+move texts that begin with a book line lie side by side, from the line itself up
+to the first text beyond it. The index lists these points, each with the opening
+that holds from there on, so the last point at or before a game's moves names
+its longest book line. The search is a chain of comparisons, half as far each
+time; games are neither joined nor shuffled, whatever the size of the book.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gambit.functions import book_line_moves
 from gambit.session import cut_lineage
 from gambit.schemas import IntegerType
 
-# Books up to this many distinct lines are broadcast; beyond it the shuffle path runs.
-MAX_BROADCAST_LINES = 500_000
-
 LABELS = ["eco", "family", "opening", "ply"]
 
 
@@ -53,101 +51,53 @@ def book_depth(book: DataFrame) -> DataFrame:
     )
 
 
-def book_stats(lookup: DataFrame) -> tuple[int, int]:
-    """(distinct lines, longest line) of a lookup table: one tiny aggregate."""
-    row = lookup.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("ply"), F.lit(0)).alias("p")).first()
-    return int(row["n"]), int(row["p"])
-
-
 def truncate_moves(games: DataFrame, depth: int, moves: str = "moves") -> DataFrame:
     """Keep the first ``depth`` tokens; shorter lists, NULL and [] stay as they are."""
     return games.withColumn(moves, F.slice(F.col(moves), 1, depth))
 
 
-def _prefix(moves, p: int):
-    m = F.col(moves)
-    return F.when(F.size(m) >= p, F.array_join(F.slice(m, 1, p), " "))
+def prefix_index(lookup: DataFrame) -> DataFrame:
+    """One row: ``points``, two for each book line, by ``start``; and ``depth``, the most tokens in a line."""
+    lines = lookup.select("line", "moves", "ply", F.struct("eco", "family", F.col("name").alias("opening"), "ply").alias("label"))
+    # Beyond a line, the longest line that it begins with itself holds again.
+    heads = prefix_lines(lines, "moves", F.col("ply") - 1, ["line"], "head")
+    outer = heads.join(lines.select(F.col("line").alias("head"), F.col("label").alias("outer")), "head")
+    outer = outer.groupBy("line").agg(F.max_by("outer", F.col("outer.ply")).alias("outer"))
+    begins = F.struct(F.concat("line", F.lit(" ")).alias("start"), "label")
+    ends = F.struct(F.concat("line", F.lit("!")).alias("start"), F.col("outer").alias("label"))  # "!" follows the space
+    points = lines.join(outer, "line", "left").select("ply", F.explode(F.array(begins, ends)).alias("point"))
+    return points.agg(F.array_sort(F.collect_list("point")).alias("points"), F.coalesce(F.max("ply"), F.lit(0)).alias("depth"))
 
 
-def _no_labels(games: DataFrame, moves: str) -> DataFrame:
-    return games.select(
-        *[c for c in games.columns if c != moves],
-        F.lit(None).cast("string").alias("eco"),
-        F.lit(None).cast("string").alias("family"),
-        F.lit(None).cast("string").alias("opening"),
-        F.lit(None).cast(IntegerType()).alias("ply"),
-    )
-
-
-def classify_opening(
-    games: DataFrame,
-    lookup: DataFrame,
-    row_key: list[str],
-    moves: str = "moves",
-    max_broadcast_lines: int = MAX_BROADCAST_LINES,
-) -> DataFrame:
+def classify_opening(games: DataFrame, lookup: DataFrame, moves: str = "moves") -> DataFrame:
     """Add ``eco``, ``family``, ``opening`` and ``ply`` of the longest book line the moves begin with.
 
     ``moves`` is dropped. No match, NULL or [] moves give four NULLs. Row count
     is preserved.
     """
-    labels = F.struct(F.col("eco"), F.col("family"), F.col("name").alias("opening"), F.col("ply"))
-    # The lookup is derived once and written to the checkpoint folder; the size
-    # check and every probe then read that small table.
-    lk = cut_lineage(lookup.select("line", "ply", labels.alias("lab")), "opening-lookup")
-    n_lines, max_ply = book_stats(lk)
-    if n_lines == 0:
-        return _no_labels(games, moves)
-    if n_lines <= max_broadcast_lines:
-        return _classify_broadcast(games, lk, moves, max_ply)
-    return _classify_shuffle(games, lk, row_key, moves, max_ply)
-
-
-def _classify_broadcast(games: DataFrame, lk: DataFrame, moves: str, max_ply: int) -> DataFrame:
-    base_cols = [c for c in games.columns if c != moves]
-    out = games.withColumn("_m", F.slice(F.col(moves), 1, max_ply))
-    # Every probe uses the same broadcast table, so Spark builds it once and reuses it.
-    # A prefix of p tokens can only equal a line of p tokens, so no ply filter is needed.
-    table = F.broadcast(lk.select("line", "lab"))
-    for p in range(1, max_ply + 1):
-        right = table.select(F.col("line").alias(f"_k{p}"), F.col("lab").alias(f"_l{p}"))
-        out = out.withColumn(f"_p{p}", _prefix("_m", p)).join(right, F.col(f"_p{p}") == F.col(f"_k{p}"), "left")
-    best = F.coalesce(*[F.col(f"_l{p}") for p in range(max_ply, 0, -1)])
-    out = out.withColumn("_best", best)
-    return out.select(*base_cols, *[F.col(f"_best.{c}").alias(c) for c in LABELS])
-
-
-def _classify_shuffle(games: DataFrame, lk: DataFrame, row_key: list[str], moves: str, max_ply: int) -> DataFrame:
-    base_cols = [c for c in games.columns if c != moves]
-    m = F.slice(F.col(moves), 1, max_ply)
-    prefixes = games.select(
-        *row_key,
-        F.explode(
-            F.when(F.size(m) >= 1, F.transform(F.sequence(F.lit(1), F.size(m)), lambda i: F.array_join(F.slice(m, 1, i), " ")))
-        ).alias("line"),
-    )
-    matched = prefixes.join(lk, "line").groupBy(*row_key).agg(F.max_by("lab", "ply").alias("_best"))
-    out = games.join(matched, row_key, "left")
-    return out.select(*base_cols, *[F.col(f"_best.{c}").alias(c) for c in LABELS])
-
-
-def prefix_lines(games: DataFrame, moves: str, max_ply: int, keep: list[str]) -> DataFrame:
-    """One row per prefix of length 1..max_ply of each game's moves, as a space-joined line."""
-    m = F.slice(F.col(moves), 1, max_ply)
+    index = cut_lineage(prefix_index(lookup), "opening-index")
+    size, depth = index.select(F.size("points"), "depth").first()
+    points = index.select("points").scalar()
+    out = games.withColumn("_line", F.concat(F.array_join(F.slice(F.col(moves), 1, depth), " "), F.lit(" "))).withColumn("_at", F.lit(0))
+    for step in [1 << k for k in range(size.bit_length() - 1, -1, -1)]:
+        ahead = F.col("_at") + step
+        out = out.withColumn("_at", F.when(F.get(points, ahead - 1)["start"] <= F.col("_line"), ahead).otherwise(F.col("_at")))
+    out = out.withColumn("_label", F.get(points, F.col("_at") - 1)["label"])
+    return out.select(*[c for c in games.columns if c != moves], *[F.col(f"_label.{c}").alias(c) for c in LABELS])
+
+
+def prefix_lines(games: DataFrame, moves: str, most: int | Column, keep: list[str], name: str = "line") -> DataFrame:
+    """One row per prefix of 1 to ``most`` tokens of each row's moves, as a space-joined line."""
+    m = F.slice(F.col(moves), F.lit(1), F.greatest(F.lit(0), F.lit(most)))
     seq = F.when(F.size(m) >= 1, F.sequence(F.lit(1), F.size(m)))
-    return games.select(*keep, F.explode(F.transform(seq, lambda i: F.array_join(F.slice(m, 1, i), " "))).alias("line"))
+    return games.select(*keep, F.explode(F.transform(seq, lambda i: F.array_join(F.slice(m, 1, i), " "))).alias(name))
 
 
-def opening_tree_counts(games: DataFrame, lookup: DataFrame, max_broadcast_lines: int = MAX_BROADCAST_LINES) -> DataFrame:
+def opening_tree_counts(games: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per book line, games whose moves begin with it and the distinct players among them."""
     lines = cut_lineage(lookup.select("line", "ply", "eco", "name"), "opening-lines")
-    n_lines, max_ply = book_stats(lines)
-    if n_lines == 0:
-        return lines.select("line", "ply", "eco", "name", F.lit(0).cast("long").alias("games"), F.lit(0).cast("long").alias("players"))
-    keys = lines.select("line")
-    if n_lines <= max_broadcast_lines:
-        keys = F.broadcast(keys)
-    passed = prefix_lines(games, "moves", max_ply, ["player"]).join(keys, "line", "left_semi")
+    depth = lines.agg(F.coalesce(F.max("ply"), F.lit(0))).first()[0]
+    passed = prefix_lines(games, "moves", depth, ["player"]).join(lines.select("line"), "line", "left_semi")
     counts = passed.groupBy("line").agg(F.count(F.lit(1)).alias("games"), F.countDistinct("player").alias("players"))
     return lines.join(counts, "line", "left").select(
         "line", "ply", "eco", "name", F.coalesce("games", F.lit(0)).alias("games"), F.coalesce("players", F.lit(0)).alias("players")

@@ -118,7 +118,7 @@ def _labelled(spark: SparkSession, tables_dir: str, keep_moves: bool = False) ->
     if keep_moves:
         games = games.withColumn("_moves_kept", F.col("moves"))
     lookup = O.opening_lookup(book_from_tables(spark, tables_dir))
-    out = O.classify_opening(games, lookup, ROW_KEY, "moves")
+    out = O.classify_opening(games, lookup)
     if keep_moves:
         out = out.withColumnRenamed("_moves_kept", "moves")
     return out
@@ -142,7 +142,7 @@ def eco_tag_vs_book(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, lambda rows, key: rows.select(*key, pgn_moves_col("pgn").alias("moves"), eco_tag_col("pgn").alias("eco_tag"))
     )
     lookup = O.opening_lookup(book_from_tables(spark, tables_dir))
-    return R.eco_tag_vs_book(O.classify_opening(games, lookup, ROW_KEY, "moves"))
+    return R.eco_tag_vs_book(O.classify_opening(games, lookup))
 
 
 def silver_games(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ def build_silver(bronze: DataFrame, book: DataFrame, key: list[str] = ROW_KEY) -
     or missing text keep NULL derived columns.
     """
     games = normalize_games(bronze, key)
-    labelled = classify_opening(games, opening_lookup(book), key, "moves")
+    labelled = classify_opening(games, opening_lookup(book))
     return labelled.select(*key, F.col("player").alias("username"), *[c for c in SILVER_COLUMNS if c != "username"])
 
 

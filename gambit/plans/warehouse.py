@@ -45,7 +45,7 @@ def game_facts(raw: DataFrame, book: DataFrame) -> DataFrame:
             "rules",
             pgn_moves("pgn").alias("moves"),
         )
-        return classify_opening(games, opening_lookup(book), key, "moves").drop("ply")
+        return classify_opening(games, opening_lookup(book)).drop("ply")
 
     filed = derive_current(raw, columns)
     own_key = [F.when(F.col("game_id").isNull(), F.col(c)).alias(f"_{c}") for c in ROW_KEY]

@@ -75,15 +75,14 @@ def test_book_depth_and_lookup(spark):
     assert O.book_depth(empty).first()["depth"] == 1
 
 
-def test_classify_opening_broadcast_and_shuffle_paths_agree(spark):
+def test_classify_opening_takes_the_longest_line(spark):
     lookup = O.opening_lookup(_book(spark))
     expected = _expected_labels()
-    assert _labels(O.classify_opening(_games(spark), lookup, ["id"])) == expected
-    assert _labels(O.classify_opening(_games(spark), lookup, ["id"], max_broadcast_lines=0)) == expected
+    assert _labels(O.classify_opening(_games(spark), lookup)) == expected
 
 
 def test_classify_opening_with_empty_book_keeps_every_game(spark):
-    out = O.classify_opening(_games(spark), O.opening_lookup(_book(spark, [])), ["id"])
+    out = O.classify_opening(_games(spark), O.opening_lookup(_book(spark, [])))
     assert out.count() == len(GAMES)
     assert out.where(F.col("ply").isNotNull()).count() == 0
 
@@ -92,7 +91,7 @@ def test_blank_labels_still_win_when_longest(spark):
     rows = BOOK + [(11, "C61", None, "Bird", "1. e4 e5 2. Nf3 Nc6 3. Bb5 Nd4")]
     lookup = O.opening_lookup(_book(spark, rows))
     games = spark.createDataFrame([(0, ["e4", "e5", "Nf3", "Nc6", "Bb5", "Nd4", "Nxd4"])], "id int, moves array<string>")
-    row = O.classify_opening(games, lookup, ["id"]).first()
+    row = O.classify_opening(games, lookup).first()
     assert (row["eco"], row["family"], row["opening"], row["ply"]) == ("C61", None, "Bird", 6)
 
 

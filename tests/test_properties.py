@@ -39,7 +39,7 @@ def test_classify_equals_brute_force(spark, book, games):
         schemas.OPENING_BOOK,
     )
     games_df = spark.createDataFrame([(i, g) for i, g in enumerate(games)], "id int, moves array<string>")
-    out = O.classify_opening(games_df, O.opening_lookup(book_df), ["id"])
+    out = O.classify_opening(games_df, O.opening_lookup(book_df))
     got = {r["id"]: r["opening"] for r in out.collect()}
     assert len(got) == len(games)
     assert got == {i: _brute(book, g) for i, g in enumerate(games)}
