@@ -27,7 +27,7 @@ from gambit.plans.silver import (
     write_silver,
 )
 from gambit.session import cut_lineage, scratch_dir
-from gambit.sources.sinks import CSV_OPTIONS, publish_player_csvs, write_per_player
+from gambit.sources.sinks import export_player_csvs, write_per_player
 from gambit.sources.tables import read_parquet, read_table
 
 LAST_N = 20
@@ -60,42 +60,9 @@ def read_gold(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{gold_dir}/{name}", schema).select(*schema.fieldNames())
 
 
-def export_csv(spark: SparkSession, tables: dict[str, DataFrame], export_dir: str) -> None:
-    """One CSV per player and dataset in ``export_dir``, replacing files of the same name."""
-    for name, df in tables.items():
-        staging = scratch_dir(spark, f"staging-{name}")
-        write_per_player(df, staging, order=_gold_order(name), fmt="csv", options=CSV_OPTIONS, keep_player_column=True)
-        publish_player_csvs(spark, staging, export_dir, name)
-
-
-def _unescape(stem):
-    """Inverse of the file-name escaping of player names ('%2F' to '/', then '%25' to '%')."""
-    return F.replace(F.replace(stem, F.lit("%2F"), F.lit("/")), F.lit("%25"), F.lit("%"))
-
-
-def exported_rows(spark: SparkSession, export_dir: str, datasets: list[str]) -> DataFrame:
-    """(username, dataset, file_name, rows) read back from the exported files."""
-    frames = []
-    for name in datasets:
-        suffix = f"_{name}.csv"
-        files = spark.read.option("header", True).csv(f"{export_dir}/*{suffix}").select(
-            # The path comes as a URI, in which a plus sign stands for itself.
-            F.url_decode(F.replace(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1), F.lit("+"), F.lit("%2B"))).alias("file_name")
-        )
-        frames.append(
-            files.groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(
-                _unescape(F.expr(f"substring(file_name, 1, length(file_name) - {len(suffix)})")).alias("username"),
-                F.lit(name).alias("dataset"),
-                "file_name",
-                "rows",
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def export_csv(tables: dict[str, DataFrame], export_dir: str) -> DataFrame:
+    """One CSV per player and dataset in ``export_dir``; returns the files written and their rows."""
+    return reduce(DataFrame.unionByName, [export_player_csvs(df, export_dir, name, _gold_order(name)) for name, df in tables.items()])
 
 
 def games_with_rank(silver_keyed: DataFrame) -> DataFrame:
@@ -103,10 +70,8 @@ def games_with_rank(silver_keyed: DataFrame) -> DataFrame:
     return load_order_rank(silver_keyed, player="username").select("game_rank", *schemas.SILVER_COLUMNS)
 
 
-def export_games_csv(spark: SparkSession, ranked: DataFrame, export_dir: str) -> None:
-    staging = scratch_dir(spark, "staging-games")
-    write_per_player(ranked, staging, order=[F.col("game_rank")], fmt="csv", options=CSV_OPTIONS, keep_player_column=True)
-    publish_player_csvs(spark, staging, export_dir, "games")
+def export_games_csv(ranked: DataFrame, export_dir: str) -> DataFrame:
+    return export_player_csvs(ranked, export_dir, "games", [F.col("game_rank")])
 
 
 def games_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,7 +79,7 @@ def games_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or scratch_dir(spark, "games-csv")
     keyed = silver_keyed_from_tables(spark, tables_dir)
     ranked = cut_lineage(games_with_rank(keyed))
-    export_games_csv(spark, ranked, f"{out_dir}/export")
+    export_games_csv(ranked, f"{out_dir}/export")
     return ranked
 
 
@@ -123,8 +88,7 @@ def export_gold_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or scratch_dir(spark, "gold-csv")
     silver = cut_lineage(silver_from_tables(spark, tables_dir))
     tables = gold_tables(silver)
-    export_csv(spark, tables, f"{out_dir}/export")
-    return exported_rows(spark, f"{out_dir}/export", list(tables))
+    return export_csv(tables, f"{out_dir}/export")
 
 
 def publish_reports(
@@ -137,11 +101,11 @@ def publish_reports(
     """
     silver_dir, gold_dir, export_dir = f"{out_dir}/silver", f"{out_dir}/gold", f"{out_dir}/export"
     write_silver(keyed, silver_dir)
-    export_games_csv(spark, games_with_rank(keyed), export_dir)
+    export_games_csv(games_with_rank(keyed), export_dir)
     silver = read_silver(spark, silver_dir)
     write_gold(gold_tables(silver, last_n, k, time_classes), gold_dir)
     gold = {name: read_gold(spark, gold_dir, name) for name in GOLD_SCHEMAS}
-    export_csv(spark, gold, export_dir)
+    export_csv(gold, export_dir)
     return silver, gold
 
 

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from gambit.session import cut_lineage
 
 
 def write_parquet(
@@ -31,31 +28,16 @@ def write_parquet(
     writer.parquet(path)
 
 
-def write_per_player(
-    df: DataFrame,
-    path: str,
-    player: str = "username",
-    order: list[Column] | None = None,
-    fmt: str = "parquet",
-    options: dict | None = None,
-    keep_player_column: bool = False,
-) -> None:
-    """One file per player: a player's rows go to one task and one folder.
+def write_per_player(df: DataFrame, path: str, player: str = "username", order: list[Column] | None = None) -> None:
+    """Parquet with one file per player in the folder ``<player>=<name>``, rows sorted by ``order``.
 
-    The folder is ``<player>=<name>``, or ``owner=<name>`` when the files must
-    keep the player column too (CSV exports). Rows are sorted by ``order``
-    inside the file. Meant for per-player report tables, which are small.
+    Meant for per-player report tables, which are small.
     """
-    part = "owner" if keep_player_column else player
-    out = df.withColumn("owner", df[player]) if keep_player_column else df
     # An explicit partition count: adaptive execution would merge a small shuffle
     # into one task, which would then write every player's file in turn.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = out.repartition(n, part).sortWithinPartitions(part, *(order or []))
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(part)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.format(fmt).save(path)
+    out = df.repartition(n, player).sortWithinPartitions(player, *(order or []))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(player).parquet(path)
 
 
 CSV_OPTIONS = {
@@ -69,100 +51,57 @@ CSV_OPTIONS = {
 }
 
 
-def player_file_stem(player: str) -> str:
-    """A player's name as a file-name stem: '%' and '/' are escaped (reversibly), all else kept."""
-    return player.replace("%", "%25").replace("/", "%2F")
-
+EXPORTED = "username string, dataset string, file_name string, rows long"
 
-def _arrow_fs(path: str):
-    """(pyarrow file system, path inside it) for local, HDFS or object-store paths; None if unsupported."""
-    try:
-        import pyarrow.fs as pafs
 
-        if path.startswith("file:") or "://" not in path:
-            local = path[5:] if path.startswith("file:") else path
-            while local.startswith("//"):
-                local = local[1:]
-            return pafs.LocalFileSystem(), local
-        return pafs.FileSystem.from_uri(path)
-    except Exception:
-        return None, None
+def _csv_writer(export_dir: str, dataset: str, header: str):
+    """Task function: writes the lines of each player, which come one after another, to that player's file."""
 
+    def write(batches: Iterator) -> Iterator:
+        import uuid
+        from itertools import groupby
 
-def _move_batches(target_uri: str):
-    """Task function moving (src, dst) pairs. Self-contained: executors need only pyarrow."""
-
-    def move(batches):
-        import pandas as pd
+        import pyarrow as pa
         import pyarrow.fs as pafs
 
-        if target_uri.startswith("file:") or "://" not in target_uri:
-            fs = pafs.LocalFileSystem()
-        else:
-            fs = pafs.FileSystem.from_uri(target_uri)[0]
-        for batch in batches:
-            for src, dst in zip(batch["src"], batch["dst"]):
-                if fs.get_file_info(dst).type != pafs.FileType.NotFound:
-                    fs.delete_file(dst)
-                fs.move(src, dst)
-            yield pd.DataFrame({"dst": batch["dst"]})
-
-    return move
-
-
-def publish_player_csvs(spark: SparkSession, staging: str, export_dir: str, dataset: str) -> list[str]:
-    """Move each ``owner=<player>/part-*.csv`` of a staging folder to ``<export_dir>/<player>_<dataset>.csv``.
-
-    An existing file of that name is replaced. The folder is listed once and
-    the moves run as Spark tasks, so a million players do not mean a million
-    sequential calls on the driver. The staging folder, made by this run, is
-    removed afterwards. Returns the published file names.
+        local = export_dir.startswith("file:") or "://" not in export_dir
+        fs, root = (pafs.LocalFileSystem(), export_dir) if local else pafs.FileSystem.from_uri(export_dir)
+        if root.startswith("file:"):
+            root = "/" + root[5:].lstrip("/")
+        fs.create_dir(root, recursive=True)
+        lines = (pair for batch in batches for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        for player, own in groupby(lines, key=lambda pair: pair[0]):
+            name = f"{(player or '').replace('%', '%25').replace('/', '%2F')}_{dataset}.csv"
+            # Local files get their name when they are whole, as files of object stores always do.
+            draft = f"{root}/.{name[:99]}.{uuid.uuid4().hex}" if local else f"{root}/{name}"
+            rows = 0
+            with fs.open_output_stream(draft, buffer_size=1 << 16) as out:
+                out.write(header.encode())
+                for _, line in own:
+                    out.write(f"{line}\n".encode())
+                    rows += 1
+            if local:
+                fs.move(draft, f"{root}/{name}")
+            yield pa.RecordBatch.from_pylist([{"username": player, "dataset": dataset, "file_name": name, "rows": rows}])
+
+    return write
+
+
+def export_player_csvs(df: DataFrame, export_dir: str, dataset: str, order: list[Column] | None = None) -> DataFrame:
+    """Write each player's rows to ``<export_dir>/<player>_<dataset>.csv``, replacing files of that name.
+
+    In file names, '%' and '/' of a player are written as '%25' and '%2F'. Each
+    task writes and names the files of its players, row by row, so a player may
+    have any number of rows, and a task that runs again writes the same files.
+    Returns (username, dataset, file_name, rows) of the files written.
     """
-    fs, root = _arrow_fs(staging)
-    efs, export_root = _arrow_fs(export_dir)
-    if fs is None or efs is None or type(fs) is not type(efs):
-        return _publish_with_hadoop(spark, staging, export_dir, dataset)
-    import pyarrow.fs as pafs
-
-    efs.create_dir(export_root, recursive=True)
-    pairs, names = [], []
-    for info in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
-        parts = info.path.rsplit("/", 2)
-        if info.type != pafs.FileType.File or len(parts) < 3:
-            continue
-        folder, fname = parts[-2], parts[-1]
-        if not folder.startswith("owner=") or not fname.startswith("part-"):
-            continue
-        name = f"{player_file_stem(unquote(folder[len('owner='):]))}_{dataset}.csv"
-        pairs.append((info.path, f"{export_root.rstrip('/')}/{name}"))
-        names.append(name)
-    if pairs:
-        n = max(1, min(len(pairs) // 1000 + 1, spark.sparkContext.defaultParallelism))
-        moves = spark.createDataFrame(pairs, "src string, dst string").repartition(n)
-        moves.mapInPandas(_move_batches(export_dir), "dst string").write.format("noop").mode("overwrite").save()
-    fs.delete_dir(root)
-    return names
-
-
-def _publish_with_hadoop(spark: SparkSession, staging: str, export_dir: str, dataset: str) -> list[str]:
-    """The same publication through the Hadoop FileSystem API, for schemes pyarrow cannot open."""
-    jvm = spark.sparkContext._jvm
-    staging_path, fs = _fs(spark, staging)
-    export_path, efs = _fs(spark, export_dir)
-    efs.mkdirs(export_path)
-    names = []
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(staging_path, "owner=*/part-*")):
-        part = status.getPath()
-        player = unquote(part.getParent().getName()[len("owner="):])
-        target_name = f"{player_file_stem(player)}_{dataset}.csv"
-        target = jvm.org.apache.hadoop.fs.Path(export_path, target_name)
-        if efs.exists(target):
-            efs.delete(target, False)
-        if not fs.rename(part, target):
-            raise IOError(f"could not publish {target_name}")
-        names.append(target_name)
-    fs.delete(staging_path, True)
-    return names
+    spark = df.sparkSession
+    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "compression")}
+    header = ",".join(df.columns) + "\n"
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartition(n, "username").sortWithinPartitions("username", *(order or []))
+    lines = rows.select("username", F.to_csv(F.struct(*df.columns), options).alias("line"))
+    return cut_lineage(lines.mapInArrow(_csv_writer(export_dir, dataset, header), EXPORTED), f"exported-{dataset}")
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = True) -> None:
