@@ -64,19 +64,25 @@ def player_kpis(silver: DataFrame, last_n: int = 20) -> DataFrame:
     rows per group newest first, which Spark keeps with a partial group limit
     before shuffling, so the largest group never travels whole.
     """
-    if last_n < 1:
-        raise ValueError("last_n must be at least 1")
-    g = ["username", "time_class"]
     wl = F.col("win_loss")
-    overall = silver.groupBy(*g).agg(
+    overall = silver.groupBy("username", "time_class").agg(
         F.count(F.lit(1)).alias("n"),
         count_if(wl == "win").alias("win_count"),
         count_if(wl == "loss").alias("loss_count"),
         count_if(wl == "draw").alias("draw_count"),
     )
+    return kpis_from(overall, silver, last_n)
+
+
+def kpis_from(overall: DataFrame, games: DataFrame, last_n: int) -> DataFrame:
+    """KPIs from counts over all games, and from games among which are each group's ``last_n`` newest."""
+    if last_n < 1:
+        raise ValueError("last_n must be at least 1")
+    g = ["username", "time_class"]
+    wl = F.col("win_loss")
     rn = F.row_number().over(Window.partitionBy(*g).orderBy(*newest_first()))
     recent = (
-        silver.select(*g, "user_rating", "win_loss", "date", "game_id", rn.alias("rn"))
+        games.select(*g, "user_rating", "win_loss", "date", "game_id", rn.alias("rn"))
         .where(F.col("rn") <= last_n)
         .groupBy(*g)
         .agg(

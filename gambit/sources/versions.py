@@ -44,7 +44,15 @@ class VersionedTable:
     def versions(self) -> list[dict]:
         """What the newest snapshot reads, oldest first: each version's id, whether it lists its keys, and whether it replaces older rows."""
         names = self._snapshots()
-        return json.loads(self.spark.read.text(f"{self.path}/_snapshots/{names[-1]}").first()[0]) if names else []
+        if not names:
+            return []
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_snapshots/{names[-1]}")
+        file = path.getFileSystem(context._jsc.hadoopConfiguration()).open(path)
+        try:
+            return json.loads(bytes(file.readAllBytes()))
+        finally:
+            file.close()
 
     def exists(self) -> bool:
         return bool(self._snapshots())

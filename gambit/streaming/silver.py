@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gambit import schemas
-from gambit.operators import reports as R
+from gambit.plans.medallion import LAST_N
 from gambit.plans.silver import MERGE_KEY, build_silver, merge_into_silver, read_silver_keyed, silver_table
+from gambit.plans.upkeep import GoldTables
 from gambit.session import cut_lineage
 from gambit.sources.bronze import current_bronze
-from gambit.sources.sinks import write_parquet
 from gambit.sources.tables import path_exists, read_parquet
 
 COUNT_DELTA = schemas._fields(
@@ -61,16 +61,17 @@ class SilverState:
     def merged(self) -> DataFrame:
         return silver_table(self.spark, self.silver_dir).keys()
 
-    def apply(self, batch: DataFrame) -> DataFrame | None:
-        """Merge a batch into Silver; return the merged Silver rows (keyed), or None if nothing changed."""
+    def apply(self, batch: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """Merge a batch into Silver; return the merged rows (keyed) and months, or None if nothing changed."""
         rows = cut_lineage(newer_landings(batch, self.merged()), "stream-landings")
         if rows.isEmpty():
             return None
         new_keyed = cut_lineage(self.with_earlier_parts(rows, build_silver(rows, self.book)), "stream-silver-rows")
         months = rows.groupBy(F.col("player").alias("username"), "archive_year", "archive_month").agg(F.max("landed_at").alias("landed_at"))
+        months = cut_lineage(months, "stream-months")
         merge_into_silver(self.spark, self.silver_dir, new_keyed, months)
         silver_table(self.spark, self.silver_dir).compact()
-        return new_keyed
+        return new_keyed, months
 
     def with_earlier_parts(self, rows: DataFrame, new_keyed: DataFrame) -> DataFrame:
         """Add the stored rows of landings that arrive in several files or batches."""
@@ -101,26 +102,24 @@ def stream_silver(spark: SparkSession, source_dir: str, book: DataFrame, state_d
     return start(lambda batch, epoch: state.apply(batch), landing_stream(spark, source_dir), f"{state_dir}/checkpoint")
 
 
-def stream_player_kpis(spark: SparkSession, source_dir: str, book: DataFrame, state_dir: str, last_n: int = 20) -> StreamingQuery:
-    """Keep Gold KPIs current: each batch recomputes the KPIs of the players it touched."""
-    state = SilverState(spark, state_dir, book)
-    kpi_dir = f"{state_dir}/kpis"
+def _kpi_tables(spark: SparkSession, state_dir: str, last_n: int = LAST_N) -> GoldTables:
+    return GoldTables(spark, f"{state_dir}/gold", last_n, reports=("kpis",))
+
+
+def stream_player_kpis(spark: SparkSession, source_dir: str, book: DataFrame, state_dir: str, last_n: int = LAST_N) -> StreamingQuery:
+    """Keep Gold KPIs current. A batch replaces the totals of its months, and computes its players' KPIs from totals alone."""
+    state, gold = SilverState(spark, state_dir, book), _kpi_tables(spark, state_dir, last_n)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         merged = state.apply(batch)
-        if merged is None:
-            return
-        touched = merged.select("username").distinct()
-        fresh = R.player_kpis(state.silver().join(touched, "username", "left_semi"), last_n)
-        old = read_parquet(spark, kpi_dir, schemas.KPIS, missing_ok=True)
-        table = cut_lineage(old.join(touched, "username", "left_anti").unionByName(fresh), "stream-kpis")
-        write_parquet(table, kpi_dir)
+        if merged:
+            gold.refresh(*merged)
 
     return start(apply, landing_stream(spark, source_dir), f"{state_dir}/checkpoint")
 
 
 def read_stream_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{state_dir}/kpis", schemas.KPIS, missing_ok=True)
+    return _kpi_tables(spark, state_dir).read()["kpis"]
 
 
 def _daily(rows: DataFrame, sign: int) -> DataFrame:
