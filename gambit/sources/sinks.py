@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gambit.session import cut_lineage
+from gambit.sources.files import file_system
 
 
 def write_parquet(
@@ -57,17 +62,9 @@ EXPORTED = "username string, dataset string, file_name string, rows long"
 def _csv_writer(export_dir: str, dataset: str, header: str):
     """Task function: writes the lines of each player, which come one after another, to that player's file."""
 
-    def write(batches: Iterator) -> Iterator:
-        import uuid
-        from itertools import groupby
-
-        import pyarrow as pa
-        import pyarrow.fs as pafs
-
-        local = export_dir.startswith("file:") or "://" not in export_dir
-        fs, root = (pafs.LocalFileSystem(), export_dir) if local else pafs.FileSystem.from_uri(export_dir)
-        if root.startswith("file:"):
-            root = "/" + root[5:].lstrip("/")
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = file_system(export_dir)
+        local = isinstance(fs, pafs.LocalFileSystem)
         fs.create_dir(root, recursive=True)
         lines = (pair for batch in batches for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
         for player, own in groupby(lines, key=lambda pair: pair[0]):
