@@ -4,7 +4,8 @@ The mix is a row of slots. Slot k takes the point frac(k * golden ratio), and
 the source whose share of [0, 1) holds that point. Such points fall evenly at
 every scale, so any long enough part of the mix has the wanted weights. The
 slots of a source are ranked, and the r-th takes the r-th block of the
-source's shuffled text. All blocks of a source hold equally many words.
+source's shuffled text. All blocks hold ``SLOT_WORDS`` words, but for the last of
+a source, which ends at its target.
 
 Only built-in functions run here. Ranks and running sums go over chunks: each
 chunk is summed in its own task and begins where the ones before it end.
@@ -92,11 +93,15 @@ def _schedule(targets: DataFrame) -> DataFrame:
         .where("point >= low and point < high")
         .select("slot", "source_no")
     )
-    # A source too small for any point still gets one slot, after all others.
-    missed = targets.where("target > 0").join(hit.select("source_no").distinct(), "source_no", "left_anti")
-    every = hit.union(missed.select((F.lit(slots) + F.col("source_no")).alias("slot"), "source_no"))
-    every = every.withColumn("chunk", F.floor(F.col("slot") / _CHUNK))
-    return _running(every, ["source_no"], "chunk", ["slot"], F.lit(1), "block").select("slot", "source_no", "block")
+    hit = hit.withColumn("chunk", F.floor(F.col("slot") / _CHUNK))
+    ranked = cut_lineage(_running(hit, ["source_no"], "chunk", ["slot"], F.lit(1), "block").select("slot", "source_no", "block"), "slots")
+    # Points come a few slots short of a share or beyond it. Missing slots follow after all others.
+    needed = F.ceil(F.round("target") / SLOT_WORDS)
+    have = ranked.groupBy("source_no").agg(F.count(F.lit(1)).alias("have"))
+    wanted = targets.select("source_no", needed.alias("needed")).join(have, "source_no", "left").withColumn("have", F.coalesce("have", F.lit(0)))
+    late = wanted.where("have < needed").select("source_no", F.explode(F.sequence("have", F.col("needed") - 1)).alias("block"))
+    late = late.select((F.lit(slots) + F.col("block") * 2**20 + F.col("source_no")).alias("slot"), "source_no", "block")
+    return ranked.join(wanted, "source_no").where("block < needed").select("slot", "source_no", "block").unionByName(late)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total: float = 1.5, most: float = 2.0) -> tuple[DataFrame, DataFrame]:
@@ -115,24 +120,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total:
         targets.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())).cast("long")), "targets"
     )
     schedule = cut_lineage(_schedule(targets), "schedule")
-    blocks = schedule.groupBy("source_no").agg(F.count(F.lit(1)).alias("blocks"))
-    sources = cut_lineage(targets.join(blocks, "source_no", "left"), "sources")
-    documents = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).select(
-        "doc_id", "size", "source_size", "target", "source_no", "blocks"
-    )
+    documents = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select("doc_id", "size", "source_size", "target", "source_no")
     shuffled = documents.where("size > 0 and target > 0").withColumn("place", F.xxhash64("doc_id"))
     shuffled = shuffled.withColumn("chunk", F.shiftrightunsigned("place", 64 - 12))
     placed = _running(shuffled, ["source_no"], "chunk", ["place", "doc_id"], F.col("size"), "start")
     # Each turn through the source lays its documents end to end once more.
     turns = placed.withColumn("turn", F.explode(F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)))
     turns = turns.withColumn("start", F.col("start") + F.col("turn") * F.col("source_size"))
-    per_block = F.col("target") / F.col("blocks")
-    cut = turns.withColumn(
-        "block",
-        F.explode(F.sequence(F.greatest(F.floor(F.col("start") / per_block) - 1, F.lit(0)), F.floor((F.col("start") + F.col("size")) / per_block) + 1)),
-    )
-    first = F.greatest("start", F.round(F.col("block") * per_block).cast("long"))
-    last = F.least(F.col("start") + F.col("size"), F.round((F.col("block") + 1) * per_block).cast("long"))
+    end = F.least(F.col("start") + F.col("size"), F.round("target").cast("long"))
+    turns = turns.withColumn("end", end).where("start < end")
+    cut = turns.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / SLOT_WORDS), F.floor((F.col("end") - 1) / SLOT_WORDS))))
+    first = F.greatest("start", F.col("block") * SLOT_WORDS)
+    last = F.least("end", (F.col("block") + 1) * SLOT_WORDS)
     cut = cut.select("source_no", "block", "doc_id", (first - F.col("start")).alias("first"), (last - first).alias("words")).where("words > 0")
     parts = cut.join(schedule, ["source_no", "block"]).select("slot", "doc_id", "first", "words")
     return documents.select("doc_id", "size", "source_size", "target"), parts

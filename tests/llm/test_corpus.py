@@ -15,7 +15,7 @@ from gambit.llm.fingerprints import fingerprint, fingerprint_edits, likeness
 from gambit.llm.hashing import winnow
 from gambit.llm.language_id import fit_languages, identify_languages
 from gambit.llm.main_text import extract_main_text, learn_weights
-from gambit.llm.mixing import mix_sources
+from gambit.llm.mixing import SLOT_WORDS, mix_sources
 from gambit.llm.near_dedup import near_duplicates
 from gambit.llm.substring_dedup import remove_repeated_passages
 from gambit.llm.url_filter import filter_urls
@@ -140,6 +140,21 @@ def test_mix_meets_targets(docs):
     assert all(abs(taken[s] - t) <= 1 for s, t in target.items())
 
 
+def test_every_part_of_the_mix_has_the_target_shares(docs):
+    documents, parts = mix_sources(docs)
+    source = {r["doc_id"]: r["source"] for r in docs.collect()}
+    target = {source[r["doc_id"]]: r["target"] for r in documents.collect()}
+    mixed, taken = sorted(parts.collect(), key=lambda r: (r["slot"], r["doc_id"])), Counter()
+    slots = Counter()
+    for r in mixed:
+        slots[r["slot"]] += r["words"]
+        taken[source[r["doc_id"]]] += r["words"]
+        total = sum(taken.values())
+        # Text that came source by source would be off by thousands of words.
+        assert all(abs(taken[s] - total * t / sum(target.values())) <= 4 * SLOT_WORDS for s, t in target.items())
+    assert sorted(slots.values())[len(target)] == max(slots.values()) == SLOT_WORDS and len(slots) > 50
+
+
 def test_winnowing_takes_the_rightmost_smallest():
     rng = np.random.default_rng(3)
     hashes = rng.integers(0, 9, 300).astype(np.uint64) << np.uint64(24)
