@@ -44,16 +44,16 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 _MAIN = ("article", "main")
 
 
-def _is_skipped(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element holds no content; a header inside the article itself does."""
+def _is_skipped(tag: str, attributes: str, in_main: bool, by_name: bool) -> bool:
+    """Whether an element holds no content, by its tag or by the names it has; a header inside the article itself does."""
     if tag in SKIPPED_TAGS or (tag == "header" and not in_main):
         return True
-    if tag in ("html", "body", *_MAIN) or "=" not in attributes:
+    if not by_name or tag in ("html", "body", *_MAIN) or "=" not in attributes:
         return False
     return any(SKIPPED_NAMES & set(re.split(r"[^a-z]+", "".join(found).lower())) for found in _NAMES.findall(attributes))
 
 
-def tokens(page: str) -> Iterator[tuple[str, str]]:
+def tokens(page: str, by_name: bool = True) -> Iterator[tuple[str, str]]:
     """("", text) and (tag, "") in page order, without skipped elements; end tags begin with a slash."""
     at, skipped, depth, in_main = 0, "", 0, 0
     for found in _TOKEN.finditer(page):
@@ -77,7 +77,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
                 continue
         if tag in _MAIN:
             in_main = max(0, in_main + (-1 if closing else 1))
-        if not closing and tag not in VOID_TAGS and not found[4].endswith("/") and _is_skipped(tag, found[4], in_main > 0):
+        if not closing and tag not in VOID_TAGS and not found[4].endswith("/") and _is_skipped(tag, found[4], in_main > 0, by_name):
             skipped, depth = tag, 1
             continue
         yield ("/" + tag if closing else tag), ""
@@ -120,8 +120,16 @@ def learn_weights(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
-    """The content of a page: one line for each block, with its white space folded and references decoded."""
-    row = list(tokens(page))
+    """The content of a page: one line for each block, with its white space folded and references decoded.
+
+    Names such as ``content-with-sidebar`` may stand on what holds the content too.
+    If nothing is left without the elements so named, they stay, and the scores alone decide.
+    """
+    return _best_run(list(tokens(page)), weights) or _best_run(list(tokens(page, by_name=False)), weights)
+
+
+def _best_run(row: list[tuple[str, str]], weights: dict[str, float]) -> str:
+    """Text of the run of words and tags with the highest sum."""
     best = total = 0.0
     start = first = last = 0
     for k, (tag, text) in enumerate(row):

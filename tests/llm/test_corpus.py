@@ -14,7 +14,7 @@ from gambit.llm import suffix_dedup
 from gambit.llm.fingerprints import fingerprint, fingerprint_edits, likeness
 from gambit.llm.hashing import winnow
 from gambit.llm.language_id import fit_languages, identify_languages
-from gambit.llm.main_text import extract_main_text, learn_weights
+from gambit.llm.main_text import extract_main_text, learn_weights, main_text
 from gambit.llm.mixing import SLOT_WORDS, mix_sources
 from gambit.llm.near_dedup import near_duplicates
 from gambit.llm.substring_dedup import remove_repeated_passages
@@ -209,6 +209,15 @@ def test_main_text_leaves_out_what_is_not_content(spark):
     assert got == ["Head & line\nFirst bold text.\nSecond part.", "", "", "only <this"]
 
 
+def test_content_in_an_element_named_for_something_else():
+    weights = {"": 1.0, "a": -3.0, "/a": -3.0}
+    links = "<div>" + "<a href='/x'>More</a>" * 9 + "</div>"
+    page = f"<body><div class='content-with-sidebar'>{links}<h2>Title</h2><p>The text itself, at some length.</p>{links}</div></body>"
+    assert main_text(page, weights) == "Title\nThe text itself, at some length."
+    assert main_text("<p>Text.</p><div class='comments'><p>A reader says so at great length.</p></div>", weights) == "Text."
+    assert main_text("<p>" + "long " * 200_000 + "</p>", weights) == ("long " * 200_000).strip()
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null")
     model = fit_languages(docs.where("doc_id % 2 = 0"))
