@@ -19,8 +19,8 @@ from gambit.llm.pieces import decode, encode
 from gambit.llm.suffix_dedup import remove_repeated_bytes
 from gambit.session import cut_lineage
 
-#: Fifty words of three bytes each, the space included. Longer words make such a passage longer still.
-REPEATED_BYTES = 150
+#: Fifty words of five bytes each, the space included. Longer words make such a passage longer still.
+REPEATED_BYTES = 250
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
