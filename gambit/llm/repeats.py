@@ -92,15 +92,20 @@ def _cut_pieces(wanted: DataFrame, packed: DataFrame, unit: Unit, length: int) -
     """(group, member, group_size, copies, piece): the text of each wanted stretch."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["group", "member", "group_size", "copies", "piece"]
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for text, places in zip(batch["packed"], batch["places"]):
                 data = _unpack(text)
                 starts, ends = unit.spans(data)
                 for p in places:
                     piece = data[starts[p["start"]] : ends[p["start"] + p["count"] + length - 2]].tobytes()
                     rows.append((p["seed"], p["stretch"], p["group_size"], p["copies"], piece))
-            yield pd.DataFrame(rows, columns=["group", "member", "group_size", "copies", "piece"])
+                    size += len(piece)
+                    if size > texts.BLOCK_BYTES:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "stretch", "group_size", "copies", "start", "count")).alias("places"))
     return by_doc.join(packed, "doc_id").select("packed", "places").mapInPandas(

@@ -20,7 +20,7 @@ from gambit.llm import hashing, repeats
 
 SEED_BYTES = 64
 BLOCK = 4096
-SHARD_BYTES = 3 << 19
+SHARD_BYTES = 1 << 19
 
 
 def _packed_bytes(data: np.ndarray) -> np.ndarray:
