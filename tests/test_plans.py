@@ -21,12 +21,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_silver_plan_is_jvm_only_and_probes_book_by_broadcast(spark, data_root):
+def test_silver_plan_is_jvm_only_and_joins_no_book(spark, data_root):
     plan = _plan(silver_from_tables(spark, os.path.join(data_root, "sf0.01")))
     for node in FORBIDDEN:
         assert node not in plan, node
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+    assert "opening-index" in plan and "Join" not in plan
 
 
 def _shuffled_columns(df) -> list[str]:
@@ -45,9 +44,9 @@ def test_game_texts_are_in_no_shuffle(spark, data_root):
 
 def test_reports_without_labels_look_up_no_openings(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
-    assert "opening-lookup" in _plan(G.opening_popularity(spark, tables))
+    assert "opening-index" in _plan(G.opening_popularity(spark, tables))
     for report in [G.filtered_kpis, G.color_results, G.recency_ranks, G.win_streaks, G.play_sessions, G.result_after_result]:
-        assert "opening-lookup" not in _plan(report(spark, tables)), report.__name__
+        assert "opening-index" not in _plan(report(spark, tables)), report.__name__
 
 
 def test_kpis_use_partial_group_limit(spark, data_root):
