@@ -131,6 +131,20 @@ def _merge_repeats(left: list[bytes], right: list[bytes], length: int) -> Iterat
             yield k * len(left) + int(p), hit[bounds[p] : bounds[p + 1]]
 
 
+def _group_repeats(pieces: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(piece, flags) for one group: shards of bounded size are sorted on their own, then merged in pairs."""
+    ends = np.cumsum([len(p) for p in pieces])
+    cuts = np.flatnonzero(np.diff(ends // SHARD_BYTES)) + 1
+    bounds = [0, *cuts.tolist(), len(pieces)]
+    shards = [(a, pieces[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    for k, (first, shard) in enumerate(shards):
+        for row, flags in enumerate(_shard_repeats(shard, length)):
+            yield first + row, flags
+        for after, other in shards[k + 1 :]:
+            for row, flags in _merge_repeats(shard, other, length):
+                yield (first + row if row < len(shard) else after + row - len(shard)), flags
+
+
 def _suffix_arrays(length: int):
     def compare(rows: pd.DataFrame, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Sort whole groups together in shards, and merge the blocks of large groups."""
@@ -145,6 +159,9 @@ def _suffix_arrays(length: int):
         for first, end in zip(bounds[:-1], bounds[1:]):
             if one[first]:
                 more = sum(len(p) for p in pieces[first:end])
+                if more > SHARD_BYTES:
+                    yield from ((first + k, f) for k, f in _group_repeats(pieces[first:end], length) if f.any())
+                    continue
                 if shard and size + more > SHARD_BYTES:
                     yield from sort(shard)
                     shard, size = [], 0

@@ -95,6 +95,17 @@ def test_repeated_bytes_equal_brute_force(docs, monkeypatch, block):
     assert {i: got[i] for i in texts} == {i: bytes(b for b, gone in zip(t, covered[i]) if not gone) for i, t in texts.items()}
 
 
+def test_large_groups_of_suffixes_are_sorted_in_shards(monkeypatch):
+    rng = random.Random(3)
+    pieces = [bytes(rng.choices(b"ab", k=rng.randint(12, 40))) for _ in range(120)]
+    windows = Counter(p[k : k + 12] for p in pieces for k in range(len(p) - 11))
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 500)
+    found = [np.zeros(len(p) - 11, bool) for p in pieces]
+    for row, flags in suffix_dedup._group_repeats(pieces, 12):
+        found[row] |= flags
+    assert [f.tolist() for f in found] == [[windows[p[k : k + 12]] > 1 for k in range(len(p) - 11)] for p in pieces]
+
+
 def test_suffix_arrays_and_common_prefixes():
     rng = np.random.default_rng(1)
     for _ in range(40):
