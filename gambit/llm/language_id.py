@@ -8,6 +8,7 @@ machines that were trained on nothing else.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -134,12 +135,26 @@ class LanguageModel:
         return language, score
 
 
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the pickled model that the languages and features of all batches teach; none without rows."""
+    found = [row for batch in batches for row in zip(batch.column("lang").to_pylist(), batch.column("features").to_pylist())]
+    if found:
+        # Equal languages lie together, and equal samples in one order, so that reruns learn the same.
+        found.sort(key=lambda row: (family_of(row[0]), *row))
+        x = np.empty((len(found), FEATURES), np.float32)
+        for place, (_, row) in enumerate(found):
+            x[place] = np.frombuffer(row, np.float32)
+        model = LanguageModel(x, [language for language, _ in found])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+
 def fit_languages(docs: DataFrame, per_language: int = 300) -> LanguageModel | None:
     """Learn from ``text`` and ``lang`` of at most ``per_language`` documents of each language.
 
     They are those with the smallest hashes of ``doc_id``, so reruns learn the
     same. Documents without text, letters or language teach nothing; None if no
-    document is left.
+    document is left. One task trains on this sample, and only the model comes
+    back to the driver.
     """
     texts.bound_batches(docs.sparkSession)
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -152,16 +167,9 @@ def fit_languages(docs: DataFrame, per_language: int = 300) -> LanguageModel | N
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "features"])
 
     sample = known.join(F.broadcast(chosen), "doc_id").select("lang", F.lower("text").alias("text"))
-    found = sample.mapInArrow(measure, "lang string, features binary").toArrow()
-    if not found.num_rows:
-        return None
-    language, rows = found["lang"].to_pylist(), found["features"]
-    # Equal languages lie together, and equal samples in one order, so that reruns learn the same.
-    order = sorted(range(len(language)), key=lambda k: (family_of(language[k]), language[k], rows[k].as_py()))
-    x = np.empty((len(order), FEATURES), np.float32)
-    for place, k in enumerate(order):
-        x[place] = np.frombuffer(rows[k].as_buffer(), np.float32)
-    return LanguageModel(x, [language[k] for k in order])
+    measured = sample.mapInArrow(measure, "lang string, features binary")
+    found = measured.repartition(1).mapInArrow(_train, "model binary").first()
+    return pickle.loads(found["model"]) if found else None
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
