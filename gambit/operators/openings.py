@@ -82,7 +82,8 @@ def classify_opening(games: DataFrame, lookup: DataFrame, moves: str = "moves")
     for step in [1 << k for k in range(size.bit_length() - 1, -1, -1)]:
         ahead = F.col("_at") + step
         out = out.withColumn("_at", F.when(F.get(points, ahead - 1)["start"] <= F.col("_line"), ahead).otherwise(F.col("_at")))
-    out = out.withColumn("_label", F.get(points, F.col("_at") - 1)["label"])
+    # A filter on labels would be copied into every comparison; it stays above a generated column.
+    out = out.select("*", F.explode_outer(F.array(F.get(points, F.col("_at") - 1)["label"])).alias("_label"))
     return out.select(*[c for c in games.columns if c != moves], *[F.col(f"_label.{c}").alias(c) for c in LABELS])
 
 
