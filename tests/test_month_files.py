@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from gambit.session import local_path, scratch_dir
-from gambit.sources.bronze import append_bronze, read_bronze_files
+from gambit.sources.bronze import append_bronze, read_bronze_files, write_bronze
 from gambit.sources.tables import read_table
 
 
@@ -29,3 +29,12 @@ def test_landings_of_a_month_share_a_file_whatever_the_partitions(spark, sf001):
     assert len(_files(bronze)) == 1
     read = read_bronze_files(spark, bronze)
     assert read.count() == 20 and read.exceptAll(games.select(*read.columns)).isEmpty()
+
+
+def test_month_landed_again_replaces_its_file_only(spark, sf001):
+    bronze = scratch_dir(spark, "bronze")
+    first, other = (_one_month(spark, sf001, player).localCheckpoint() for player in ("ann", "bob"))
+    write_bronze(first.unionByName(other), bronze)
+    write_bronze(first.where("file_pos < 3"), bronze)
+    assert _files(bronze) == [f"username={player}/archive_year=2024/archive_month=5/games.json.gz" for player in ("ann", "bob")]
+    assert {tuple(r) for r in read_bronze_files(spark, bronze).groupBy("player").count().collect()} == {("ann", 3), ("bob", 20)}
