@@ -10,7 +10,7 @@ from gambit.operators import sequences as S
 from gambit.plans.curation import CURRENT_BRONZE_SQL, SILVER_GAMES_SQL
 from gambit.plans.silver import silver_from_tables, silver_keyed_from_tables, unlabelled_from_tables
 from gambit.session import scratch_dir
-from gambit.sources.sinks import write_per_player
+from gambit.sources.sinks import read_per_player, write_per_player
 from gambit.schemas import SILVER_COLUMNS
 
 LAST_N = 20
@@ -22,7 +22,7 @@ def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None,
     """Write a Gold table as Parquet, one file per player, and return the table as written."""
     path = out_dir or scratch_dir(spark, f"gold-{name}")
     write_per_player(df, path, order=order)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return read_per_player(spark, path, df.schema)
 
 
 def games_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

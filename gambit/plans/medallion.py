@@ -27,8 +27,8 @@ from gambit.plans.silver import (
     write_silver,
 )
 from gambit.session import cut_lineage, scratch_dir
-from gambit.sources.sinks import export_player_csvs, write_per_player
-from gambit.sources.tables import read_parquet, read_table
+from gambit.sources.sinks import export_player_csvs, read_per_player, write_per_player
+from gambit.sources.tables import read_table
 
 LAST_N = 20
 TOP_K = 5
@@ -56,8 +56,7 @@ def write_gold(tables: dict[str, DataFrame], gold_dir: str) -> None:
 
 
 def read_gold(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
-    schema = GOLD_SCHEMAS[name]
-    return read_parquet(spark, f"{gold_dir}/{name}", schema).select(*schema.fieldNames())
+    return read_per_player(spark, f"{gold_dir}/{name}", GOLD_SCHEMAS[name])
 
 
 def export_csv(tables: dict[str, DataFrame], export_dir: str) -> DataFrame:

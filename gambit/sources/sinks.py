@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gambit.session import cut_lineage
-from gambit.sources.files import file_system
+from gambit.sources.files import file_system, folder_value, list_files, value_folder, write_whole
 
 
 def write_parquet(
@@ -33,16 +33,68 @@ def write_parquet(
     writer.parquet(path)
 
 
+def _player_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The batches cut where the player, their first column, changes; without that column."""
+    for batch in batches:
+        start = 0
+        for player, own in groupby(batch.column(0).to_pylist()):
+            size = sum(1 for _ in own)
+            yield player, batch.slice(start, size).select(batch.schema.names[1:])
+            start += size
+
+
+def _player_writer(path: str, player: str):
+    """Task function: writes the rows of each player, which come one after another, to that player's Parquet file."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = file_system(path)
+        for name, own in groupby(_player_slices(batches), key=lambda pair: pair[0]):
+            with write_whole(fs, f"{root}/{value_folder(player, name)}/part-0.snappy.parquet") as out:
+                first = next(own)[1]
+                with pq.ParquetWriter(out, first.schema, compression="snappy") as file:
+                    file.write_batch(first)
+                    for _, batch in own:
+                        file.write_batch(batch)
+        yield from ()
+
+    return write
+
+
 def write_per_player(df: DataFrame, path: str, player: str = "username", order: list[Column] | None = None) -> None:
     """Parquet with one file per player in the folder ``<player>=<name>``, rows sorted by ``order``.
 
-    Meant for per-player report tables, which are small.
+    Meant for per-player report tables, which are small. Replaces the whole
+    table. Tasks write and name the files; the driver handles none.
     """
-    # An explicit partition count: adaptive execution would merge a small shuffle
-    # into one task, which would then write every player's file in turn.
+    df.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(player).parquet(path)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartition(n, player).sortWithinPartitions(player, *(order or []))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(player).parquet(path)
+    rows = df.repartition(n, player).sortWithinPartitions(player, *(order or []))
+    rows = rows.select(player, *[c for c in df.columns if c != player])
+    rows.mapInArrow(_player_writer(path, player), "file string").write.format("noop").mode("overwrite").save()
+
+
+def _player_reader(path: str, columns: list[str], player: str):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = file_system(path)
+        found, rows = [], 0
+        for name in (name for batch in batches for name in batch.column("file").to_pylist()):
+            with fs.open_input_file(f"{root}/{name}") as file:
+                own = pq.ParquetFile(file).read()
+            value = pa.array([folder_value(name.split("/")[0])] * own.num_rows, pa.string())
+            found.append(own.append_column(player, value).select(columns).replace_schema_metadata())
+            rows += own.num_rows
+            if rows > 10_000:
+                yield from pa.concat_tables(found).combine_chunks().to_batches()
+                found, rows = [], 0
+        if found:
+            yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+    return read
+
+
+def read_per_player(spark: SparkSession, path: str, schema: StructType, player: str = "username") -> DataFrame:
+    """A table written by ``write_per_player``; tasks list and read its files."""
+    return list_files(spark, path).mapInArrow(_player_reader(path, schema.fieldNames(), player), schema)
 
 
 CSV_OPTIONS = {
@@ -64,21 +116,15 @@ def _csv_writer(export_dir: str, dataset: str, header: str):
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = file_system(export_dir)
-        local = isinstance(fs, pafs.LocalFileSystem)
-        fs.create_dir(root, recursive=True)
         lines = (pair for batch in batches for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
         for player, own in groupby(lines, key=lambda pair: pair[0]):
             name = f"{(player or '').replace('%', '%25').replace('/', '%2F')}_{dataset}.csv"
-            # Local files get their name when they are whole, as files of object stores always do.
-            draft = f"{root}/.{name[:99]}.{uuid.uuid4().hex}" if local else f"{root}/{name}"
             rows = 0
-            with fs.open_output_stream(draft, buffer_size=1 << 16) as out:
+            with write_whole(fs, f"{root}/{name}") as out:
                 out.write(header.encode())
                 for _, line in own:
                     out.write(f"{line}\n".encode())
                     rows += 1
-            if local:
-                fs.move(draft, f"{root}/{name}")
             yield pa.RecordBatch.from_pylist([{"username": player, "dataset": dataset, "file_name": name, "rows": rows}])
 
     return write

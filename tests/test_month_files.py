@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gambit.session import local_path, scratch_dir
 from gambit.sources.bronze import append_bronze, read_bronze_files, write_bronze
+from gambit.sources.sinks import read_per_player, write_per_player
 from gambit.sources.tables import read_table
 
 
@@ -38,3 +39,17 @@ def test_month_landed_again_replaces_its_file_only(spark, sf001):
     write_bronze(first.where("file_pos < 3"), bronze)
     assert _files(bronze) == [f"username={player}/archive_year=2024/archive_month=5/games.json.gz" for player in ("ann", "bob")]
     assert {tuple(r) for r in read_bronze_files(spark, bronze).groupBy("player").count().collect()} == {("ann", 3), ("bob", 20)}
+
+
+def test_player_tables_are_replaced_and_read_by_tasks(spark):
+    table = spark.createDataFrame([("ann", 2, "x"), ("ann", 1, None), ("b/c", 3, "é"), ("old", 4, "")], "username string, v int, w string")
+    path = scratch_dir(spark, "per-player")
+    write_per_player(table, path)
+    kept = table.where("username != 'old'")
+    write_per_player(kept, path, order=[F.col("v")])
+    files = [name for name in _files(path) if name.endswith(".parquet")]
+    assert files == ["username=ann/part-0.snappy.parquet", "username=b%2Fc/part-0.snappy.parquet"]
+    read = read_per_player(spark, path, table.schema)
+    assert read.count() == 3 and read.exceptAll(kept).isEmpty()
+    by_spark = spark.read.schema(table.schema).parquet(path).select(*table.columns)
+    assert by_spark.count() == 3 and by_spark.exceptAll(kept).isEmpty()
