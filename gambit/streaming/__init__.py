@@ -6,3 +6,6 @@ replaced, never appended twice; report deltas are stored per batch id), so
 the at-least-once replay of a batch after a restart neither loses nor repeats
 anything. Progress lives in the query's checkpoint folder.
 """
+
+#: Input of one micro-batch. Each batch looks up the months merged before, so many small ones would read and send them again and again.
+BATCH_BYTES = 1 << 30

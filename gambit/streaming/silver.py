@@ -20,6 +20,7 @@ from gambit.plans.upkeep import GoldTables
 from gambit.session import cut_lineage
 from gambit.sources.bronze import current_bronze
 from gambit.sources.tables import path_exists, read_parquet
+from gambit.streaming import BATCH_BYTES
 
 COUNT_DELTA = schemas._fields(
     ("day", schemas.DateType()),
@@ -30,11 +31,11 @@ COUNT_DELTA = schemas._fields(
 )
 
 
-def landing_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, source_dir: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Landed raw rows arriving as Parquet files, oldest file first."""
     return (
         spark.readStream.schema(schemas.RAW_GAMES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false")
         .parquet(source_dir)
     )

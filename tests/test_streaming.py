@@ -12,7 +12,8 @@ from gambit.plans.silver import book_from_tables, build_silver, silver_rows
 from gambit.sources.archives import is_json_object, page_game_counts
 from gambit.sources.bronze import append_bronze, read_bronze_files
 from gambit.sources.tables import read_table
-from gambit.streaming.silver import read_opening_counts, stream_opening_counts, stream_silver
+from gambit.streaming.landing import page_stream
+from gambit.streaming.silver import landing_stream, read_opening_counts, start, stream_opening_counts, stream_silver
 from gambit.plans.silver import read_silver
 
 
@@ -63,3 +64,13 @@ def test_bronze_files_keep_microseconds(spark, sf001, tmp_path):
     raw = read_table(spark, sf001, "raw_games").limit(3).withColumn("landed_at", F.expr("timestamp_micros(1700000000123456)"))
     append_bronze(raw, str(tmp_path / "bronze"))
     assert {r[0] for r in read_bronze_files(spark, str(tmp_path / "bronze")).select(F.unix_micros("landed_at")).collect()} == {1700000000123456}
+
+
+def test_small_files_share_a_batch(spark, sf001, tmp_path):
+    read_table(spark, sf001, "raw_games").limit(40).repartition(4).write.parquet(str(tmp_path / "games"))
+    read_table(spark, sf001, "archive_pages").limit(8).repartition(4).write.parquet(str(tmp_path / "pages"))
+    for name, stream in (("games", landing_stream), ("pages", page_stream)):
+        sizes = []
+        count = lambda batch, epoch: sizes.append(batch.count())
+        start(count, stream(spark, str(tmp_path / name)), str(tmp_path / f"{name}-state")).awaitTermination()
+        assert len(sizes) == 1 and sizes[0] == spark.read.parquet(str(tmp_path / name)).count()
