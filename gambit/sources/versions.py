@@ -81,7 +81,7 @@ class VersionedTable:
             listed = [F.col(f.name) if f.name in keys.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in self.key_schema.fields]
             keys.select(*listed).dropDuplicates(self.key).write.mode("errorifexists").parquet(f"{self.path}/_keys/version={version['id']}")
             if older:
-                version["replaces"] = not self._keys([version]).join(self._keys(older), self.key, "left_semi").isEmpty()
+                version["replaces"] = not self._keys(older).join(self._keys([version]), self.key, "left_semi").isEmpty()
         return version
 
     def _read(self, root: str, schema: StructType, versions: list[dict]) -> DataFrame:

@@ -18,7 +18,7 @@ from gambit.plans.medallion import LAST_N
 from gambit.plans.silver import MERGE_KEY, build_silver, merge_into_silver, read_silver_keyed, silver_table
 from gambit.plans.upkeep import GoldTables
 from gambit.session import cut_lineage
-from gambit.sources.bronze import current_bronze
+from gambit.sources.bronze import LANDED_KEY, current_bronze
 from gambit.sources.tables import path_exists, read_parquet
 from gambit.streaming import BATCH_BYTES
 
@@ -43,12 +43,11 @@ def landing_stream(spark: SparkSession, source_dir: str, bytes_per_batch: int =
 
 def newer_landings(batch: DataFrame, merged: DataFrame) -> DataFrame:
     """Rows of the batch's latest landing per month, for months not already ``merged`` at a later landing."""
-    current = current_bronze(batch)
     key = ["player", "archive_year", "archive_month"]
     later = merged.select(F.col("username").alias("player"), *key[1:], F.col("landed_at").alias("merged_at"))
-    # What was merged comes from the landings' own table of months, so it is looked up by month and not by game.
-    stale = current.select(*key, "landed_at").distinct().join(later, key).where("landed_at < merged_at")
-    return current.join(stale, key, "left_anti")
+    # Current rows are sorted by month already; merged months grow with the table, so they are not broadcast for each batch.
+    rows = current_bronze(batch).join(later.hint("merge"), key, "left")
+    return rows.where("merged_at is null or landed_at >= merged_at").drop("merged_at")
 
 
 class SilverState:
@@ -62,27 +61,33 @@ class SilverState:
     def merged(self) -> DataFrame:
         return silver_table(self.spark, self.silver_dir).keys()
 
-    def apply(self, batch: DataFrame) -> tuple[DataFrame, DataFrame] | None:
-        """Merge a batch into Silver; return the merged rows (keyed) and months, or None if nothing changed."""
-        rows = cut_lineage(newer_landings(batch, self.merged()), "stream-landings")
+    def changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """The months that a batch replaces, after their new rows (keyed); None if it changes nothing."""
+        rows = cut_lineage(newer_landings(build_silver(batch, self.book, LANDED_KEY), self.merged()), "stream-silver-rows")
         if rows.isEmpty():
             return None
-        new_keyed = cut_lineage(self.with_earlier_parts(rows, build_silver(rows, self.book)), "stream-silver-rows")
-        months = rows.groupBy(F.col("player").alias("username"), "archive_year", "archive_month").agg(F.max("landed_at").alias("landed_at"))
-        months = cut_lineage(months, "stream-months")
+        months = cut_lineage(rows.groupBy(*MERGE_KEY).agg(F.max("landed_at").alias("landed_at")), "stream-months")
+        return self.with_earlier_parts(rows.drop("landed_at"), months), months
+
+    def merge(self, new_keyed: DataFrame, months: DataFrame) -> None:
         merge_into_silver(self.spark, self.silver_dir, new_keyed, months)
         silver_table(self.spark, self.silver_dir).compact()
-        return new_keyed, months
 
-    def with_earlier_parts(self, rows: DataFrame, new_keyed: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """Merge a batch into Silver; return the merged rows (keyed) and months, or None if nothing changed."""
+        changes = self.changes(batch)
+        if changes:
+            self.merge(*changes)
+        return changes
+
+    def with_earlier_parts(self, new_keyed: DataFrame, months: DataFrame) -> DataFrame:
         """Add the stored rows of landings that arrive in several files or batches."""
-        months = rows.select(F.col("player").alias("username"), "archive_year", "archive_month", "landed_at").distinct()
-        continued = cut_lineage(months.join(self.merged(), [*MERGE_KEY, "landed_at"], "left_semi").select(*MERGE_KEY), "stream-continued")
+        continued = cut_lineage(self.merged().join(months, [*MERGE_KEY, "landed_at"], "left_semi").select(*MERGE_KEY), "stream-continued")
         if continued.isEmpty():
             return new_keyed
         stored = self.silver().join(continued, MERGE_KEY, "left_semi")
         earlier = stored.join(new_keyed.select(*MERGE_KEY, "file_pos"), [*MERGE_KEY, "file_pos"], "left_anti")
-        return new_keyed.unionByName(earlier.withColumn("player", F.col("username")))
+        return cut_lineage(new_keyed.unionByName(earlier.withColumn("player", F.col("username"))), "stream-whole-months")
 
     def silver(self) -> DataFrame:
         return read_silver_keyed(self.spark, self.silver_dir)
@@ -135,16 +140,17 @@ def stream_opening_counts(spark: SparkSession, source_dir: str, book: DataFrame,
     delta_dir = f"{state_dir}/count_deltas"
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        changes = state.changes(batch)
+        if not changes:
+            return
         marker = f"{delta_dir}/epoch={epoch}"
         if not path_exists(spark, f"{marker}/_SUCCESS"):
-            rows = newer_landings(batch, state.merged())
-            new_keyed = state.with_earlier_parts(rows, build_silver(rows, state.book))
-            months = rows.select(F.col("player").alias("username"), "archive_year", "archive_month").distinct()
+            new_keyed, months = changes
             old = state.silver().join(months, MERGE_KEY, "left_semi")
             delta = _daily(new_keyed, 1).unionByName(_daily(old, -1))
             delta = delta.groupBy("day", "eco", "opening").agg(F.sum("games").alias("games")).where(F.col("games") != 0)
             delta.write.mode("overwrite").parquet(marker)
-        state.apply(batch)
+        state.merge(*changes)
 
     return start(apply, landing_stream(spark, source_dir), f"{state_dir}/checkpoint")
 

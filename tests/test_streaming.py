@@ -13,7 +13,7 @@ from gambit.sources.archives import is_json_object, page_game_counts
 from gambit.sources.bronze import append_bronze, read_bronze_files
 from gambit.sources.tables import read_table
 from gambit.streaming.landing import page_stream
-from gambit.streaming.silver import landing_stream, read_opening_counts, start, stream_opening_counts, stream_silver
+from gambit.streaming.silver import landing_stream, newer_landings, read_opening_counts, start, stream_opening_counts, stream_silver
 from gambit.plans.silver import read_silver
 
 
@@ -74,3 +74,17 @@ def test_small_files_share_a_batch(spark, sf001, tmp_path):
         count = lambda batch, epoch: sizes.append(batch.count())
         start(count, stream(spark, str(tmp_path / name)), str(tmp_path / f"{name}-state")).awaitTermination()
         assert len(sizes) == 1 and sizes[0] == spark.read.parquet(str(tmp_path / name)).count()
+
+
+def test_merged_months_are_looked_up_without_a_broadcast(spark, capsys):
+    batch = spark.createDataFrame([("older",), ("same",), ("newer",), ("unknown",)], "player string").selectExpr(
+        "player", "2024 archive_year", "1 archive_month", "0 file_pos", "timestamp'2024-02-02 00:00:00' landed_at"
+    )
+    merged = spark.createDataFrame([("older", 3), ("same", 2), ("newer", 1)], "username string, day int").selectExpr(
+        "username", "2024 archive_year", "1 archive_month", "cast(make_date(2024, 2, day) as timestamp) landed_at"
+    )
+    rows = newer_landings(batch, merged)
+    assert {r["player"] for r in rows.collect()} == {"same", "newer", "unknown"}
+    capsys.readouterr()
+    rows.explain()
+    assert "Broadcast" not in capsys.readouterr().out
