@@ -16,6 +16,8 @@ RESULT_AT_END = r"(1-0|0-1|1/2-1/2|\*)\s*$"  # one result token at the very end
 MOVE_NUMBER = r"\d+\.(\.\.)?"  # '12.' and '12...'
 BOOK_MOVE_NUMBER = r"\d+\."  # book lines: '12.' only, so '1...' leaves '..'
 TOKEN = r"(\S+)"
+# The text up to its n-th run of characters, not counting runs of move numbers alone. Nothing is tried twice, so long texts need no deep stack.
+FIRST_RUNS = r"^(?:\s*+(?:(?:\d++\.(?:\.\.)?+)++\s++)*+\S++){{0,{n}}}+"
 
 # Tags. The leading '[' keeps 'Date' from matching 'EndDate'.
 ECO_TAG = r'\[ECO\s+"([A-E]\d{2})"\]'
@@ -27,14 +29,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def pgn_moves(pgn) -> Column:
-    """Move tokens of a game; NULL for NULL or empty text, [] for tags only."""
+def pgn_moves(pgn, most: int | None = None) -> Column:
+    """Move tokens of a game, all or the first ``most``; NULL for NULL or empty text, [] for tags only."""
     text = F.nullif(_col(pgn), F.lit(""))
     text = F.regexp_replace(text, TAG_SPAN, "")
     text = F.regexp_replace(text, COMMENT_SPAN, "")
+    if most is not None:
+        # A result at the end takes up two runs at most, so what is cut off cannot change the first moves.
+        text = F.regexp_extract(text, FIRST_RUNS.format(n=most + 2), 0)
     text = F.regexp_replace(text, RESULT_AT_END, "")
     text = F.regexp_replace(text, MOVE_NUMBER, "")
-    return F.regexp_extract_all(text, F.lit(TOKEN), 1)
+    tokens = F.regexp_extract_all(text, F.lit(TOKEN), 1)
+    return tokens if most is None else F.slice(tokens, 1, most)
 
 
 def book_line_moves(pgn) -> Column:

@@ -68,8 +68,8 @@ def with_outcome(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
     return bronze.select(*key, code.alias("victory_method"), classify_outcome(code).alias("win_loss"))
 
 
-def normalize_games(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
-    """Owner's-view game record with outcome, times and moves, before opening labels.
+def normalize_games(bronze: DataFrame, key: list[str] = ROW_KEY, most_moves: int | None = None) -> DataFrame:
+    """Owner's-view game record with outcome, times and moves (all or the first ``most_moves``), before opening labels.
 
     One row per Bronze row; nothing is filtered or de-duplicated.
     """
@@ -86,7 +86,7 @@ def normalize_games(bronze: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
         pgn_end("pgn").alias("_end"),
         "time_class",
         "rules",
-        pgn_moves("pgn").alias("moves"),
+        pgn_moves("pgn", most_moves).alias("moves"),
     )
     return with_times.select(
         *key,

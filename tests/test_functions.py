@@ -41,6 +41,27 @@ def test_pgn_moves(spark, text, expected):
     assert _one(spark, text, pgn_moves) == expected
 
 
+@pytest.mark.parametrize("most", [1, 2, 3, 20])
+def test_first_moves_are_those_of_the_whole_text(spark, most):
+    # Made-up texts: results, move numbers and comments at the places where the text is cut.
+    texts = [
+        None,
+        "",
+        '[Event "x"]\n',
+        "1-0",
+        "1. e4 1-0",
+        "1. e4 e51-0 \r\n",
+        "1. e4 e5 1/2-1/2 \u2028",
+        "1. 2. 3.e4 4...d5 5.... Nf3 6..7. *",
+        "1. e4 {[%clk 0:01:00]} 1... e5 {a [b] c} 2. Nf3 Nc6 3. Bb5 a6 0-1",
+        "1. " * 100_000 + "e4 e5",
+        "e4 " * 100_000,
+    ]
+    rows = spark.createDataFrame([(text,) for text in texts], "v string")
+    found = rows.select(pgn_moves("v", most).alias("first"), F.slice(pgn_moves("v"), 1, most).alias("cut")).collect()
+    assert [r["first"] for r in found] == [r["cut"] for r in found]
+
+
 def test_book_line_keeps_black_numbering_dots(spark):
     assert _one(spark, "1. e4 1... e5", book_line_moves) == ["e4", "..", "e5"]
 
