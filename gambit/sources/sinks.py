@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gambit.session import cut_lineage
-from gambit.sources.files import file_system, folder_value, list_files, value_folder, write_whole
+from gambit.sources.files import BATCH_ROWS, file_system, folder_value, list_files, value_folder, write_whole
 
 
 def write_parquet(
@@ -79,7 +79,7 @@ def _player_reader(path: str, columns: list[str], player: str):
         found, rows = [], 0
         for name in (name for batch in batches for name in batch.column("file").to_pylist()):
             with fs.open_input_file(f"{root}/{name}") as file:
-                own = pq.ParquetFile(file).read()
+                own = pq.ParquetFile(file).read(use_threads=False)
             value = pa.array([folder_value(name.split("/")[0])] * own.num_rows, pa.string())
             found.append(own.append_column(player, value).select(columns).replace_schema_metadata())
             rows += own.num_rows
@@ -109,6 +109,7 @@ CSV_OPTIONS = {
 
 
 EXPORTED = "username string, dataset string, file_name string, rows long"
+EXPORTED_ARROW = pa.schema([("username", pa.string()), ("dataset", pa.string()), ("file_name", pa.string()), ("rows", pa.int64())])
 
 
 def _csv_writer(export_dir: str, dataset: str, header: str):
@@ -117,6 +118,7 @@ def _csv_writer(export_dir: str, dataset: str, header: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = file_system(export_dir)
         lines = (pair for batch in batches for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        written = []
         for player, own in groupby(lines, key=lambda pair: pair[0]):
             name = f"{(player or '').replace('%', '%25').replace('/', '%2F')}_{dataset}.csv"
             rows = 0
@@ -125,7 +127,11 @@ def _csv_writer(export_dir: str, dataset: str, header: str):
                 for _, line in own:
                     out.write(f"{line}\n".encode())
                     rows += 1
-            yield pa.RecordBatch.from_pylist([{"username": player, "dataset": dataset, "file_name": name, "rows": rows}])
+            written.append({"username": player, "dataset": dataset, "file_name": name, "rows": rows})
+            if len(written) >= BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(written, EXPORTED_ARROW)
+                written = []
+        yield pa.RecordBatch.from_pylist(written, EXPORTED_ARROW)
 
     return write
 

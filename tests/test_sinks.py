@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gambit.session import local_path, scratch_dir
 from gambit.sources.book import read_book_csv
-from gambit.sources.sinks import export_player_csvs, write_csv, write_parquet
+from gambit.sources.files import _names, file_system, write_file
+from gambit.sources.sinks import _csv_writer, export_player_csvs, write_csv, write_parquet
 
 
 def test_book_csv_keeps_file_order_and_quoted_commas(spark):
@@ -70,3 +72,15 @@ def test_write_csv_single_file_with_header(spark):
     assert len(parts) == 1
     text = open(os.path.join(local_path(path), parts[0])).read()
     assert text.splitlines()[0] == "a,b" and '"say ""hi"""' in text
+
+
+def test_tasks_send_what_they_found_or_wrote_in_few_batches(tmp_path):
+    names = [f"p{k}" for k in range(50)]
+    lines = pa.RecordBatch.from_pydict({"username": names, "line": ["x"] * 50})
+    written = list(_csv_writer(f"{tmp_path}/export", "games", "h\n")(iter([lines])))
+    assert [batch.num_rows for batch in written] == [50]
+    for name in names:
+        write_file(*file_system(f"{tmp_path}/root/{name}/games.json"), b"[]")
+    folders = pa.RecordBatch.from_pydict({"file": names})
+    listed = list(_names(f"{tmp_path}/root", True)(iter([folders])))
+    assert [batch.column(0).to_pylist() for batch in listed] == [[f"{name}/games.json" for name in names]]
